@@ -9,9 +9,15 @@ read back from what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roster_engine.operators import ages as age_ops
 from roster_engine.operators import reports
+from roster_engine.operators import arrival, elements
+from roster_engine.plans import load as loading
+from roster_engine.plans.store import RosterStore
+from roster_engine.session import new_run_dir
+from roster_engine.sources.tables import read_room_log, read_student_log
 from roster_engine.sources.tables import read_rooms, read_students
 
 
@@ -117,3 +123,116 @@ def age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def room_age_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Oldest and youngest students of every occupied room."""
     return age_ops.room_age_extremes(read_students(spark, tables_dir))
+
+
+# --- Loads into a fresh store ------------------------------------------------------
+
+def seeded_store(spark: SparkSession, tables_dir: str, label: str) -> RosterStore:
+    """A new store under the checkpoint folder holding the stored room and student tables."""
+    store = RosterStore(spark, new_run_dir(spark, label))
+    store.seed("room", read_rooms(spark, tables_dir))
+    store.seed("student", read_students(spark, tables_dir))
+    return store
+
+
+def loaded_store(spark: SparkSession, tables_dir: str, label: str, students: bool = True) -> RosterStore:
+    """A seeded store after loading the room deliveries and, optionally, the student ones."""
+    store = seeded_store(spark, tables_dir, label)
+    loading.load_rooms(store, read_room_log(spark, tables_dir))
+    if students:
+        loading.load_students(store, read_student_log(spark, tables_dir))
+    return store
+
+
+def load_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rooms after loading every room delivery."""
+    return loaded_store(spark, tables_dir, "load-rooms", students=False).table("room")
+
+
+def load_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored students after loading rooms, then every student delivery."""
+    return loaded_store(spark, tables_dir, "load-students").table("student")
+
+
+def load_students_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-or-nothing student load; on rejection the stored table is returned unchanged."""
+    store = loaded_store(spark, tables_dir, "load-strict", students=False)
+    try:
+        loading.load_students_strict(store, read_student_log(spark, tables_dir))
+    except loading.LoadRejected:
+        pass
+    return store.table("student")
+
+
+def student_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student elements the load rejects, with their first rule."""
+    return loaded_store(spark, tables_dir, "student-quarantine").quarantine("student")
+
+
+def room_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room elements the load rejects, with their first rule."""
+    return loaded_store(spark, tables_dir, "room-quarantine", students=False).quarantine("room")
+
+
+def reload_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students after loading the same deliveries twice."""
+    store = loaded_store(spark, tables_dir, "reload")
+    loading.load_students(store, read_student_log(spark, tables_dir))
+    return store.table("student")
+
+
+def restart_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students after a day-by-day load stopped half-way and started again."""
+    store = loaded_store(spark, tables_dir, "restart", students=False)
+    log = read_student_log(spark, tables_dir)
+    try:
+        loading.load_students(store, log, batches="day", stop_after=3)
+    except loading.LoadStopped:
+        pass
+    loading.load_students(store, log, batches="day")
+    return store.table("student")
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming students a load would add: first valid arrival, new id, known room."""
+    store = loaded_store(spark, tables_dir, "insert-if-absent", students=False)
+    outcomes = loading.classify(store, "student", read_student_log(spark, tables_dir))
+    return outcomes.filter(F.col("outcome") == "loaded").select("birthday", "id", "name", "room", "sex")
+
+
+def append_and_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored student table after appending the new students, scanned whole."""
+    store = loaded_store(spark, tables_dir, "append-and-scan", students=False)
+    outcomes = loading.classify(store, "student", read_student_log(spark, tables_dir))
+    new_rows = outcomes.filter(F.col("outcome") == "loaded").select("birthday", "id", "name", "room", "sex")
+    new_rows.write.mode("append").parquet(store.table_path("student"))
+    return store.table("student")
+
+
+def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming students rejected because their room is unknown."""
+    store = loaded_store(spark, tables_dir, "check-fk", students=False)
+    outcomes = loading.classify(store, "student", read_student_log(spark, tables_dir))
+    return outcomes.filter(F.col("rule") == "foreign_key").select("file", "landed_at", "pos", "id", "room")
+
+
+def dedupe_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incoming student id, its earliest valid element."""
+    parsed = elements.parse_elements(read_student_log(spark, tables_dir), "student")
+    return arrival.first_valid_per_id(parsed)
+
+
+def parse_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields and an ok flag for every student element of a parsing delivery."""
+    return elements.parsed_records(read_student_log(spark, tables_dir), "student")
+
+
+def parse_room_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed id and name and an ok flag for every room element of a parsing delivery."""
+    return elements.parsed_records(read_room_log(spark, tables_dir), "room")
+
+
+def reports_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room occupancy on the tables after loading rooms and students."""
+    store = loaded_store(spark, tables_dir, "reports-after-load")
+    return reports.room_occupancy(store.table("room"), store.table("student"))
