@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from roster_engine.operators import ages as age_ops
 from roster_engine.operators import reports
-from roster_engine.operators import arrival, elements
+from roster_engine.operators import arrival, audits, deliveries, elements, ordering, sketches
+from roster_engine.plans import export, layout, pipeline, reporting
+from roster_engine.streaming import landing as landing_stream
 from roster_engine.plans import load as loading
 from roster_engine.plans.store import RosterStore
 from roster_engine.session import new_run_dir
@@ -236,3 +238,272 @@ def reports_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room occupancy on the tables after loading rooms and students."""
     store = loaded_store(spark, tables_dir, "reports-after-load")
     return reports.room_occupancy(store.table("room"), store.table("student"))
+
+
+# --- Element audits -----------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming student elements missing a required field."""
+    return audits.check_not_null(elements.parse_elements(read_student_log(spark, tables_dir), "student"))
+
+
+def check_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming student elements with a name or sex longer than allowed."""
+    return audits.check_length(elements.parse_elements(read_student_log(spark, tables_dir), "student"))
+
+
+def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming student elements whose values cannot take the column types."""
+    return audits.coerce_types(elements.parse_elements(read_student_log(spark, tables_dir), "student"))
+
+
+def ingest_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule each incoming student element breaks, foreign keys included."""
+    store = loaded_store(spark, tables_dir, "ingest-violations", students=False)
+    log = read_student_log(spark, tables_dir)
+    parsed = elements.parse_elements(log, "student")
+    return audits.ingest_violations(parsed, loading.classify(store, "student", log))
+
+
+def stored_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaches of the declared constraints in the stored tables."""
+    return audits.stored_constraint_audit(read_rooms(spark, tables_dir), read_students(spark, tables_dir))
+
+
+def conflicting_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student ids arriving with different values."""
+    parsed = elements.parse_elements(read_student_log(spark, tables_dir), "student")
+    return audits.conflicting_student_records(parsed, read_students(spark, tables_dir))
+
+
+def extra_fields_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undeclared fields in incoming elements, counted per source."""
+    return audits.extra_fields_seen(read_room_log(spark, tables_dir), "room").unionByName(
+        audits.extra_fields_seen(read_student_log(spark, tables_dir), "student")
+    )
+
+
+def room_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored room ids arriving with another name."""
+    parsed = elements.parse_elements(read_room_log(spark, tables_dir), "room")
+    return audits.room_name_conflicts(parsed, read_rooms(spark, tables_dir))
+
+
+# --- Feed monitoring -----------------------------------------------------------------
+
+def _both_logs(spark, tables_dir, fn):
+    return fn(read_room_log(spark, tables_dir), "room").unionByName(fn(read_student_log(spark, tables_dir), "student"))
+
+
+def malformed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries with unparseable elements, refused whole."""
+    return _both_logs(spark, tables_dir, deliveries.malformed_deliveries)
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that landed more than once."""
+    return _both_logs(spark, tables_dir, deliveries.redelivered_files)
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries landing more than a day after their batch date."""
+    return _both_logs(spark, tables_dir, deliveries.late_deliveries)
+
+
+def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student delivery: elements loaded, skipped and rejected."""
+    store = loaded_store(spark, tables_dir, "delivery-summary")
+    return deliveries.delivery_summary(read_student_log(spark, tables_dir), store.outcomes("student"))
+
+
+def replay_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student deliveries in landing order with rows added and the table size after each."""
+    store = seeded_store(spark, tables_dir, "replay")
+    stored = store.table("student").count()
+    loading.load_rooms(store, read_room_log(spark, tables_dir))
+    loading.load_students(store, read_student_log(spark, tables_dir))
+    summary = deliveries.delivery_summary(read_student_log(spark, tables_dir), store.outcomes("student"))
+    order = [F.col("landed_at"), F.col("file")]
+    numbered = ordering.number_rows(summary.select("file", "landed_at", F.col("loaded").alias("added")), order, "step")
+    totals = ordering.running_total(numbered, ["step"], "added", "cumulative")
+    return totals.select("step", "file", "landed_at", "added", (F.col("cumulative") + F.lit(stored)).alias("students"))
+
+
+def daily_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries, elements and late files landing per UTC day, read as streams."""
+    run = new_run_dir(spark, "daily-counts")
+    for source in ("room", "student"):
+        stream = landing_stream.read_landing_stream(spark, tables_dir, f"{source}_json.parquet")
+        query = landing_stream.start_daily_counts(stream, source, f"{run}/counts", f"{run}/checkpoints/{source}")
+        query.awaitTermination()
+    return landing_stream.daily_counts_table(spark, f"{run}/counts").select(
+        "source", "day", "deliveries", "elements", "late_files"
+    )
+
+
+# --- Sketches --------------------------------------------------------------------------
+
+def approx_room_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of room occupancy."""
+    return sketches.room_size_quantiles(read_rooms(spark, tables_dir), read_students(spark, tables_dir))
+
+
+def approx_median_age_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median fractional age per occupied room."""
+    return sketches.median_age_per_room(read_students(spark, tables_dir))
+
+
+def approx_distinct_ids_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct incoming student ids per landing day."""
+    return deliveries.landed_ids_per_day(read_student_log(spark, tables_dir))
+
+
+def heavy_rooms_in_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms named by at least 1% of incoming student elements."""
+    return deliveries.heavy_rooms(read_student_log(spark, tables_dir))
+
+
+def occupancy_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room: occupancy before and after loading the pending deliveries."""
+    before = reports.room_counts(read_students(spark, tables_dir)).select(
+        F.col("room").alias("b_room"), F.col("count").alias("before")
+    )
+    store = loaded_store(spark, tables_dir, "occupancy-delta")
+    after = reports.room_occupancy(store.table("room"), store.table("student"))
+    joined = after.join(before, after.id == before.b_room, "left")
+    return joined.select(
+        "id", F.coalesce("before", F.lit(0)).alias("before"), F.col("count").alias("after"),
+        (F.col("count") - F.coalesce("before", F.lit(0))).alias("added"),
+    )
+
+
+# --- Tables and layout -------------------------------------------------------------------
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the catalog database and tables over a store holding the stored rows."""
+    store = seeded_store(spark, tables_dir, "create-tables")
+    database = "roster_" + store.root.rsplit("-", 1)[-1]
+    layout.create_tables(spark, database, store.root)
+    layout.create_tables(spark, database, store.root)
+    return layout.describe_tables(spark, database)
+
+
+def optimize_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student table rewritten bucketed by room, sorted by birthday, partitioned by sex."""
+    run = new_run_dir(spark, "layout")
+    table = "student_layout_" + run.rsplit("-", 1)[-1]
+    return layout.optimize_layout(read_students(spark, tables_dir), table, f"{run}/student")
+
+
+# --- Exports ------------------------------------------------------------------------------
+
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports written as output_1..output_4 JSON documents; rows as written."""
+    run = new_run_dir(spark, "export-reports")
+    return reporting.export_reports(
+        read_rooms(spark, tables_dir), read_students(spark, tables_dir), "json", f"{run}/out", f"{run}/staged"
+    )
+
+
+def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room average ages written as one JSON document and read back."""
+    run = new_run_dir(spark, "export-json")
+    df = reports.room_average_age(read_rooms(spark, tables_dir), read_students(spark, tables_dir))
+    export.export_result(df, [F.col("id")], "json", f"{run}/room_average_age.json")
+    schema = "id BIGINT, name STRING, members BIGINT, average_age DOUBLE"
+    from pyspark.sql.types import _parse_datatype_string
+
+    back = export.read_json_document(spark, f"{run}/room_average_age.json", _parse_datatype_string(schema))
+    return back.select("position", "id", "name", "members", "average_age")
+
+
+def export_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student written as JSON lines over many files, read back."""
+    run = new_run_dir(spark, "export-json-lines")
+    export.write_json_lines(read_students(spark, tables_dir), f"{run}/students")
+    from roster_engine.sources.tables import STUDENT_SCHEMA
+
+    return spark.read.schema(STUDENT_SCHEMA).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(
+        f"{run}/students"
+    )
+
+
+def export_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven youngest rooms written as one XML document and read back."""
+    run = new_run_dir(spark, "export-xml")
+    df = reports.youngest_rooms(read_rooms(spark, tables_dir), read_students(spark, tables_dir), k=7)
+    export.export_result(df, [F.asc_nulls_last("average_age"), F.col("id")], "xml", f"{run}/youngest.xml")
+    return export.read_xml_document(spark, f"{run}/youngest.xml", ["id", "name", "average_age"]).select(
+        "position", "id", "name", "average_age"
+    )
+
+
+def export_xml_combined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports in one XML document, read back cell by cell."""
+    run = new_run_dir(spark, "export-xml-combined")
+    columns = reporting.export_xml_combined(
+        read_rooms(spark, tables_dir), read_students(spark, tables_dir), f"{run}/results.xml", f"{run}/staged"
+    )
+    return export.read_xml_combined(spark, f"{run}/results.xml", columns)
+
+
+def export_empty_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A result without rows exported in both formats, checked for its document shell."""
+    run = new_run_dir(spark, "export-empty")
+    df = reports.mixed_sex_rooms(read_rooms(spark, tables_dir), read_students(spark, tables_dir)).filter(F.col("id") < 0)
+    out = []
+    for fmt in ("json", "xml"):
+        path = f"{run}/empty.{fmt}"
+        export.export_result(df, [F.col("id")], fmt, path)
+        out.append(export.document_check(spark, path, fmt))
+    return out[0].unionByName(out[1])
+
+
+def export_loaded_rooms_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The room table after the room load, written as one XML document and read back."""
+    store = loaded_store(spark, tables_dir, "export-rooms-xml", students=False)
+    path = f"{store.root}/rooms.xml"
+    export.export_result(store.table("room"), [F.col("id")], "xml", path)
+    return export.read_xml_document(spark, path, ["id", "name"]).select("position", "id", "name")
+
+
+def roster_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run: tables, loads, layout, the four reports exported as JSON."""
+    store = seeded_store(spark, tables_dir, "roster-run")
+    return pipeline.roster_run(
+        store, read_room_log(spark, tables_dir), read_student_log(spark, tables_dir), "json", f"{store.root}/out"
+    )
+
+
+# --- Streams ---------------------------------------------------------------------------------
+
+def stream_room_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room deliveries loaded as a stream; the final room table."""
+    store = seeded_store(spark, tables_dir, "stream-rooms")
+    stream = landing_stream.read_landing_stream(spark, tables_dir, "room_json.parquet")
+    for _ in range(2):
+        landing_stream.run_load_stream(store, "room", stream, f"{store.root}/checkpoints/room")
+    return store.table("room")
+
+
+def stream_student_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student deliveries loaded as a stream after the room load; the final student table."""
+    store = seeded_store(spark, tables_dir, "stream-students")
+    loading.load_rooms(store, read_room_log(spark, tables_dir))
+    stream = landing_stream.read_landing_stream(spark, tables_dir, "student_json.parquet")
+    for _ in range(2):
+        landing_stream.run_load_stream(store, "student", stream, f"{store.root}/checkpoints/student")
+    return store.table("student")
+
+
+def streaming_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room occupancy kept current while student deliveries stream in."""
+    store = seeded_store(spark, tables_dir, "stream-occupancy")
+    loading.load_rooms(store, read_room_log(spark, tables_dir))
+    landing_stream.seed_occupancy(store)
+    stream = landing_stream.read_landing_stream(spark, tables_dir, "student_json.parquet")
+    landing_stream.run_load_stream(
+        store, "student", stream, f"{store.root}/checkpoints/occupancy",
+        on_batch=lambda key: landing_stream.record_occupancy_delta(store, key),
+    )
+    return landing_stream.current_occupancy(store)
