@@ -108,3 +108,23 @@ def heavy_rooms(log: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("n") >= total * share).select(
         F.col("room").cast("long").alias("room"), (F.col("n") / total).cast("double").alias("share")
     )
+
+
+# Reference SQL (DuckDB, UTC) over views ``room_json`` and ``student_json``.
+REDELIVERED_FILES_SQL = """
+SELECT source, file, count(DISTINCT landed_at) AS deliveries, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM (SELECT 'room' AS source, file, landed_at FROM room_json
+      UNION ALL SELECT 'student', file, landed_at FROM student_json) d
+GROUP BY source, file HAVING count(DISTINCT landed_at) > 1
+"""
+
+LATE_DELIVERIES_SQL = """
+SELECT source, file, landed_at, batch_date, CAST(date_diff('day', batch_date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late
+FROM (
+    SELECT DISTINCT source, file, landed_at,
+           CAST(regexp_extract(file, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE) AS batch_date
+    FROM (SELECT 'room' AS source, file, landed_at FROM room_json
+          UNION ALL SELECT 'student', file, landed_at FROM student_json) u
+) d
+WHERE date_diff('day', batch_date, CAST(landed_at AS DATE)) > 1
+"""

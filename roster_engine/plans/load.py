@@ -54,9 +54,15 @@ class LoadRejected(ValueError):
     """Raised by a strict load when any element or delivery breaks a rule."""
 
 
+def parse_once(log: DataFrame, kind: str) -> DataFrame:
+    """Parsed elements, computed once and checkpointed (the resolution reads
+    them from several branches; without this each branch would re-parse)."""
+    return parse_elements(log, kind).drop("v").checkpoint(eager=True)
+
+
 def classify(store: RosterStore, kind: str, log: DataFrame) -> DataFrame:
     """Outcomes of the log's elements against the store as it stands now."""
-    parsed = parse_elements(log, kind)
+    parsed = parse_once(log, kind)
     stored_ids = store.table(kind).select("id")
     if kind == "room":
         return resolve_rooms(parsed, stored_ids)

@@ -51,9 +51,16 @@ def read_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "student").select("birthday", "id", "name", "room", "sex")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer partitions than
+    cores (a landing log in one file); many-file inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_room_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "room_json").select("file", "landed_at", "pos", "record")
+    return spread(read_table(spark, tables_dir, "room_json").select("file", "landed_at", "pos", "record"))
 
 
 def read_student_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "student_json").select("file", "landed_at", "pos", "record")
+    return spread(read_table(spark, tables_dir, "student_json").select("file", "landed_at", "pos", "record"))
