@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     """The landing log of every JSON array file under ``path``."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
