@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ FILE_FORMAT = {
     "parquet.page.row.count.limit": "2000",
 }
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 600_000
+KEPT_PIECES = 400_000
 _SPACES = " \t\n\v\f\r"
 
 
@@ -42,7 +43,7 @@ class PieceEncoder:
     text can be cut where a word ends, and equal pieces have equal ids.  The
     one exception is a piece that ends in white space beyond ASCII, since runs
     of white space belong together: texts with such a piece are encoded whole.
-    At most KEPT_PIECES pieces are remembered; then the memory starts anew.
+    After KEPT_PIECES new pieces, those not seen since the last time are forgotten.
     """
 
     _loaded: dict[str, PieceEncoder] = {}
@@ -53,6 +54,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, path: str) -> PieceEncoder:
@@ -62,7 +64,7 @@ class PieceEncoder:
         return cls._loaded[path]
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.int32).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``; and how many each text has."""
@@ -75,10 +77,12 @@ class PieceEncoder:
         bounds = np.concatenate([[0], cut]).astype(np.int64)
         raw = pa.Array.from_buffers(pa.large_string(), len(cut), [None, pa.py_buffer(bounds), pa.py_buffer(words.raw)])
         coded = raw.dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = [x for x in pieces if x not in self.known]
+        self.known.update((x, self.older[x]) for x in new if x in self.older)
+        new = [x for x in new if x not in self.older]
         self.known.update(zip(new, self.whole(new), strict=True))
         found = [self.known[x] for x in pieces]
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -136,12 +140,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The written rows: ``key``, ``start`` (ids before it in the whole sequence), ``n_tokens`` and ``ids``.
 
     Only the columns that are used are read, and a condition on ``key`` skips
-    the pages without it.  ``start`` needs one total for each written part.
+    the pages without it.  ``start`` needs one total for each written part;
+    those few rows go to every task, so that the ids aren't shuffled.
     """
     rows = spark.read.parquet(path)
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").select("key", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(before), "part").select("key", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
