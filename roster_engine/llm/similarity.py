@@ -94,37 +94,80 @@ class Signatures:
         return np.concatenate([mixed(sums ^ seed), blank]), np.concatenate([sets[of], sets[bare]])
 
 
-def linked(nodes: np.ndarray, grams: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Similar pairs of the given sets, enough to join all sets that similar pairs connect.
+def hopeful_groups(which: np.ndarray, first: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Groups of sets that may hold similar pairs; ``which`` numbers the n-grams of all sets.
 
-    One set at a time is compared with all others.  That may stop when all sets
-    not yet compared hang together, since every other pair has been looked at.
+    With every set's n-grams in one order, the rarest first, similar sets share
+    one among the first few.  What many sets have in common comes last there,
+    so a passage that occurs everywhere makes no group.
     """
     size = np.diff(first)
+    of = np.repeat(np.arange(len(size)), size)
+    order = np.lexsort((which, np.bincount(which)[which], of))
+    use = np.arange(len(of)) - first[of] <= size[of] - -(-size[of] * percent // 100)
+    of, grams = of[use], which[order][use]
+    shared = np.bincount(grams, minlength=int(which.max()) + 1) > 1
+    of, grams = of[shared[grams]], grams[shared[grams]]
+    label = np.arange(len(size))
+    while len(of):
+        least = np.full(len(shared), len(size))
+        np.minimum.at(least, grams, label[of])
+        new = label.copy()
+        np.minimum.at(new, of, least[grams])
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    order = np.argsort(label, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
+    return [x for x in parts if len(x) > 1]
+
+
+def linked(nodes: np.ndarray, grams: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs of the given sets, enough to join all sets that similar pairs connect."""
+    if len(nodes) < 2:
+        return []
     _, which = np.unique(grams, return_inverse=True)
+    found = []
+    for group in hopeful_groups(which, first, percent):
+        size = np.diff(first)[group]
+        start = np.concatenate([[0], np.cumsum(size)])
+        at = np.repeat(first[group] - start[:-1], size) + np.arange(start[-1])
+        _, own = np.unique(which[at], return_inverse=True)
+        found += [(int(nodes[group[i]]), int(nodes[group[j]])) for i, j in _linked(own, start, percent)]
+    return found
+
+
+def _linked(which: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Compares one set at a time with all others.
+
+    That may stop when all sets not yet compared hang together, since every
+    other pair has been looked at.
+    """
+    size = np.diff(first)
     common = np.bincount(which)
     central = np.argsort(-np.add.reduceat(common[which], first[:-1]) / size, kind="stable")
-    group = np.arange(len(nodes))
-    waiting = np.ones(len(nodes), bool)
+    group = np.arange(len(size))
+    waiting = np.ones(len(size), bool)
     found = []
     mark = np.zeros(len(common), np.int64)
-    for _ in range(len(nodes)):
-        labels, members = np.unique(group[waiting], return_counts=True)
-        if len(labels) < 2:
-            break
+    while True:
+        members = np.bincount(group[waiting], minlength=len(size))
+        if np.count_nonzero(members) < 2:
+            return found
         open_sets = waiting[central]
         if members.max() > 1:  # the largest group may be left for last, and then needs no comparison
-            open_sets &= group[central] != labels[np.argmax(members)]
+            open_sets &= group[central] != np.argmax(members)
         i = central[np.argmax(open_sets)]
         waiting[i] = False
-        mark[which[first[i] : first[i + 1]]] = 1
+        own = which[first[i] : first[i + 1]]
+        mark[own] = 1
         shared = np.add.reduceat(mark[which], first[:-1])
-        mark[which[first[i] : first[i + 1]]] = 0
+        mark[own] = 0
         for j in np.flatnonzero(100 * shared >= percent * (size + size[i] - shared)):
             if group[j] != group[i]:
-                found.append((int(nodes[i]), int(nodes[j])))
+                found.append((i, j))
                 group[group == group[j]] = group[i]
-    return found
 
 
 def components(edges: DataFrame) -> DataFrame:
