@@ -47,17 +47,20 @@ def phrases(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at]
 
 
-def found_words(text_words: list[str], automaton: ahocorasick.Automaton, key: int, span: int) -> np.ndarray:
-    """Which words lie in a window that a passage of a smaller document has too.
+def found_words(line: str, automaton: ahocorasick.Automaton, key: int, span: int) -> np.ndarray | None:
+    """Which words of `` word word ... `` lie in a window that a passage of a smaller document has too; None if none can.
 
     The automaton maps " phrase " to its passages: words before it, words after
     it and the document, the smallest first.
     """
-    line = " " + " ".join(text_words) + " "
+    hits = [x for x in automaton.iter(line) if x[1][0][0] < key]
+    if not hits:
+        return None
+    text_words = line[1:-1].split(" ")
     begins = np.cumsum([1, *(len(w) + 1 for w in text_words)])
     size = span // 2
-    starts, lengths, reached = [], [], 0
-    for end, passages in automaton.iter(line):
+    starts, lengths = [], []
+    for end, passages in hits:
         after = int(np.searchsorted(begins, end + 1))
         first = after - size
         for owner, before, behind in passages:
@@ -74,7 +77,7 @@ def found_words(text_words: list[str], automaton: ahocorasick.Automaton, key: in
                 if left + right == 2 * (span - size):
                     break
     if not starts:
-        return np.zeros(len(text_words), bool)
+        return None
     return covered(np.array(starts), np.array(lengths), len(text_words))
 
 
@@ -124,7 +127,7 @@ def without_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text
 
     blocks = max(1, -(-int(rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARS))
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
-    sent = needed.select(block.alias("block"), "phrase").distinct().join(passages, "phrase").drop("phrase")
+    sent = needed.join(passages, "phrase").where("owner < key").select(block.alias("block"), "passage", "before", "owner").distinct()
 
     def cleaned(texts: pa.Table, known: pa.Table) -> pa.Table:
         size = span // 2
@@ -139,11 +142,14 @@ def without_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text
         automaton.make_automaton()
         out = {"key": texts["key"], "n_words": [], "n_removed": [], "kept": []}
         for name, value in zip(texts["key"].to_pylist(), texts["text"].to_pylist()):
-            words = [w.decode() for w in (value or "").encode().split()]
-            gone = found_words(words, automaton, name, span) if patterns and name is not None else np.zeros(len(words), bool)
-            out["n_words"].append(len(words))
-            out["n_removed"].append(int(gone.sum()))
-            out["kept"].append(" ".join([w for w, g in zip(words, gone.tolist()) if not g]))
+            kept = b" ".join((value or "").encode().split()).decode()
+            n = kept.count(" ") + 1 if kept else 0
+            gone = found_words(f" {kept} ", automaton, name, span) if patterns and name is not None else None
+            if gone is not None:
+                kept = " ".join([w for w, g in zip(kept.split(" "), gone.tolist()) if not g])
+            out["n_words"].append(n)
+            out["n_removed"].append(0 if gone is None else int(gone.sum()))
+            out["kept"].append(kept)
         return pa.table({"key": out["key"], "n_words": pa.array(out["n_words"], pa.int64()), "n_removed": pa.array(out["n_removed"], pa.int64()), "kept": pa.array(out["kept"], pa.string())})
 
     texts = rows.withColumn("block", F.coalesce(block, F.lit(0)))
