@@ -24,8 +24,18 @@ ISO_DATE_TIME = (
 
 
 def parse_element(record: Column) -> Column:
-    """The element as VARIANT, NULL when it is not complete JSON."""
-    return F.try_parse_json(record)
+    """The element as VARIANT, NULL when it is not complete JSON.
+
+    The parser ignores what follows a complete value.  Inside two arrays the
+    element must end where it should, or the arrays don't have one and two items.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("[["), record, F.lit("],7]")))
+
+    def item(path: str) -> Column:
+        return F.try_variant_get(framed, path, "variant")
+
+    alone = item("$[0][1]").isNull() & (F.try_variant_get(framed, "$[1]", "int") == 7) & item("$[2]").isNull()
+    return F.when(alone, item("$[0][0]"))
 
 
 def is_json_object(record: Column, parsed: Column) -> Column:

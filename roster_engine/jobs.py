@@ -20,7 +20,7 @@ from roster_engine.plans import load as loading
 from roster_engine.plans.store import RosterStore
 from roster_engine.session import new_run_dir
 from roster_engine.sources.tables import read_room_log, read_student_log
-from roster_engine.sources.tables import read_rooms, read_students
+from roster_engine.sources.tables import read_rooms, read_students, table_path
 
 
 # --- Reports on the stored tables -------------------------------------------
@@ -130,10 +130,9 @@ def room_age_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Loads into a fresh store ------------------------------------------------------
 
 def seeded_store(spark: SparkSession, tables_dir: str, label: str) -> RosterStore:
-    """A new store under the checkpoint folder holding the stored room and student tables."""
-    store = RosterStore(spark, new_run_dir(spark, label))
-    store.seed("room", read_rooms(spark, tables_dir))
-    store.seed("student", read_students(spark, tables_dir))
+    """A new store under the checkpoint folder on top of the given room and student tables, which stay as they are."""
+    store = RosterStore(spark, new_run_dir(spark, label), base=tables_dir)
+    store.ensure_tables()
     return store
 
 
@@ -333,7 +332,7 @@ def daily_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries, elements and late files landing per UTC day, read as streams."""
     run = new_run_dir(spark, "daily-counts")
     for source in ("room", "student"):
-        stream = landing_stream.read_landing_stream(spark, tables_dir, f"{source}_json.parquet")
+        stream = landing_stream.read_landing_stream(spark, table_path(tables_dir, f"{source}_json"))
         query = landing_stream.start_daily_counts(stream, source, f"{run}/counts", f"{run}/checkpoints/{source}")
         query.awaitTermination()
     return landing_stream.daily_counts_table(spark, f"{run}/counts").select(
@@ -381,7 +380,9 @@ def occupancy_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the catalog database and tables over a store holding the stored rows."""
-    store = seeded_store(spark, tables_dir, "create-tables")
+    store = RosterStore(spark, new_run_dir(spark, "create-tables"))
+    store.seed("room", read_rooms(spark, tables_dir))
+    store.seed("student", read_students(spark, tables_dir))
     database = "roster_" + store.root.rsplit("-", 1)[-1]
     layout.create_tables(spark, database, store.root)
     layout.create_tables(spark, database, store.root)
@@ -389,7 +390,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def optimize_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The student table rewritten bucketed by room, sorted by birthday, partitioned by sex."""
+    """The student table rewritten in files by ranges of room and birthday."""
     run = new_run_dir(spark, "layout")
     table = "student_layout_" + run.rsplit("-", 1)[-1]
     return layout.optimize_layout(read_students(spark, tables_dir), table, f"{run}/student")
@@ -480,7 +481,7 @@ def roster_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_room_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Room deliveries loaded as a stream; the final room table."""
     store = seeded_store(spark, tables_dir, "stream-rooms")
-    stream = landing_stream.read_landing_stream(spark, tables_dir, "room_json.parquet")
+    stream = landing_stream.read_landing_stream(spark, table_path(tables_dir, "room_json"))
     for _ in range(2):
         landing_stream.run_load_stream(store, "room", stream, f"{store.root}/checkpoints/room")
     return store.table("room")
@@ -490,7 +491,7 @@ def stream_student_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student deliveries loaded as a stream after the room load; the final student table."""
     store = seeded_store(spark, tables_dir, "stream-students")
     loading.load_rooms(store, read_room_log(spark, tables_dir))
-    stream = landing_stream.read_landing_stream(spark, tables_dir, "student_json.parquet")
+    stream = landing_stream.read_landing_stream(spark, table_path(tables_dir, "student_json"))
     for _ in range(2):
         landing_stream.run_load_stream(store, "student", stream, f"{store.root}/checkpoints/student")
     return store.table("student")
@@ -501,7 +502,7 @@ def streaming_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = seeded_store(spark, tables_dir, "stream-occupancy")
     loading.load_rooms(store, read_room_log(spark, tables_dir))
     landing_stream.seed_occupancy(store)
-    stream = landing_stream.read_landing_stream(spark, tables_dir, "student_json.parquet")
+    stream = landing_stream.read_landing_stream(spark, table_path(tables_dir, "student_json"))
     landing_stream.run_load_stream(
         store, "student", stream, f"{store.root}/checkpoints/occupancy",
         on_batch=lambda key: landing_stream.record_occupancy_delta(store, key),

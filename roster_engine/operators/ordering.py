@@ -5,6 +5,10 @@ row into one task.  These helpers range-partition the rows instead, number
 (or sum) them within each partition, and add the totals of earlier
 partitions: the per-partition totals are one row per partition, a size bound
 that does not grow with the data, so they are safely broadcast.
+
+The partitioned rows are written once and read back for both uses.  Spark
+chooses range bounds from a sample, so partitioning twice could give totals
+that belong to other partitions than the rows they are added to.
 """
 
 from __future__ import annotations
@@ -12,14 +16,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roster_engine.session import new_run_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def _written(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "ordered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1-based position of each row in ``order`` (which must be total)."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = _written(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     )
@@ -37,7 +49,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
 def running_total(df: DataFrame, order: list[Column | str], value: str, name: str, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over all rows up to and including this one in ``order``."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = _written(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.sum(value).alias("_s"))
     offsets = sizes.select(
         "_part", (F.sum("_s").over(Window.orderBy("_part")) - F.col("_s")).alias("_offset")

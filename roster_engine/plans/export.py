@@ -6,12 +6,13 @@ numbering, framed with opening and closing lines, and written in position
 order through one partition.  That suits report-sized results.  Large tables
 go out as JSON lines across many files (``write_json_lines``).
 
-Output folders are written with Spark's overwrite mode: ``out/output_1.json``
-is a folder holding the one document file.
+``out/output_1.json`` is a file, and an existing one is never overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +59,26 @@ def _frame(spark: SparkSession, body: DataFrame, head: str, tail: str) -> DataFr
     return edges.unionByName(body.select(F.lit(1).alias("section"), "position", "line"))
 
 
+def write_single_file(lines: DataFrame, order: list[str], path: str) -> None:
+    """Write ``line`` in ``order`` as the one file ``path``; raises if it exists.
+
+    Spark writes folders, so the part file is moved out of one made for it.
+    """
+    spark = lines.sparkSession
+    folder = f"{path}.{uuid.uuid4().hex[:12]}"
+    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(folder)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    made, target = hadoop.Path(folder), hadoop.Path(path)
+    fs = made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    exists = fs.exists(target)
+    moved = not exists and fs.rename(fs.globStatus(hadoop.Path(f"{folder}/part-*"))[0].getPath(), target)
+    fs.delete(made, True)
+    if not moved:
+        raise FileExistsError(path) if exists else OSError(f"could not write {path}")
+
+
 def _write_lines(lines: DataFrame, path: str) -> None:
-    lines.orderBy("section", "position").coalesce(1).select("line").write.mode("overwrite").text(path)
+    write_single_file(lines, ["section", "position"], path)
 
 
 def write_json_document(rows: DataFrame, path: str) -> None:
@@ -143,7 +162,7 @@ def combined_xml_lines(rows: DataFrame, query_count: int) -> DataFrame:
 
 
 def write_combined_lines(lines: DataFrame, path: str) -> None:
-    lines.orderBy("section", "query", "part", "position").coalesce(1).select("line").write.mode("overwrite").text(path)
+    write_single_file(lines, ["section", "query", "part", "position"], path)
 
 
 def read_xml_combined(spark: SparkSession, path: str, columns_by_query: dict[int, list[str]]) -> DataFrame:

@@ -41,22 +41,14 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def optimize_layout(students: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+def optimize_layout(students: DataFrame, table: str, path: str) -> DataFrame:
     """Rewrite students as a catalog table laid out for access by room, birthday and sex.
 
-    Partitioned by ``sex`` (filters prune folders), bucketed by ``room`` (joins
-    and aggregations by room need no shuffle) and sorted by room and birthday
-    within buckets (birthday ranges skip row groups).  Returns the new table.
+    Rows are dealt to files by ranges of room and birthday and sorted, so a
+    condition on either skips files and row groups.  A large room fills as many
+    files as it needs, and values stay as they are.  Returns the new table.
     """
-    spark = students.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        students.select("birthday", "id", "name", "room", "sex")
-        .write.mode("overwrite")
-        .partitionBy("sex")
-        .bucketBy(n, "room")
-        .sortBy("room", "birthday")
-        .option("path", path)
-        .saveAsTable(table)
-    )
-    return spark.table(table).select("birthday", "id", "name", "room", "sex")
+    order = ("room", "birthday", "sex")
+    rows = students.select("birthday", "id", "name", "room", "sex").repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.mode("overwrite").option("path", path).saveAsTable(table)
+    return students.sparkSession.table(table).select("birthday", "id", "name", "room", "sex")

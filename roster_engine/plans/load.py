@@ -137,9 +137,7 @@ def load(
         done += 1
 
     # Resume batches a previous run left unfinished.
-    for batch, states in sorted(store.batch_states(kind).items()):
-        if "done" in states or "aborted" in states:
-            continue
+    for batch, states in sorted(store.unfinished(kind).items()):
         led = store.ledger(kind)
         deliveries = led.filter((F.col("batch") == batch) & (F.col("state") == "intent")).select(*DELIVERY)
         step(batch, deliveries, states)
@@ -177,22 +175,24 @@ def load_students_strict(store: RosterStore, student_log: DataFrame) -> DataFram
     return store.table("student")
 
 
-def apply_batch(store: RosterStore, kind: str, rows: DataFrame, batch: str) -> None:
+def apply_batch(store: RosterStore, kind: str, rows: DataFrame, batch: str) -> bool:
     """Apply one externally numbered batch of landing rows (a streaming micro-batch).
 
     Replaying the same ``batch`` key resumes it from its recorded step, so a
     micro-batch retried after a failure takes effect once.  Deliveries taken
-    by earlier batches are left out.
+    by earlier batches are left out.  Returns whether the batch has staged
+    elements, which it lacks if all its deliveries were taken before.
     """
     store.ensure_tables()
-    states = store.batch_states(kind).get(batch, set())
+    states = store.states_of(kind, batch)
     if "done" in states or "aborted" in states:
-        return
+        return "staged" in states
     if "intent" in states:
         led = store.ledger(kind)
         deliveries = led.filter((F.col("batch") == batch) & (F.col("state") == "intent")).select(*DELIVERY)
     else:
         deliveries = rows.select(*DELIVERY).distinct().join(store.taken_deliveries(kind), DELIVERY, "left_anti")
         if deliveries.isEmpty():
-            return
+            return False
     _run_batch(store, kind, rows, batch, deliveries, states, None)
+    return True

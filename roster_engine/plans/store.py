@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roster_engine.sources.tables import ROOM_SCHEMA, STUDENT_SCHEMA
+from roster_engine.sources.tables import ROOM_SCHEMA, STUDENT_SCHEMA, read_table
 
 SCHEMAS = {"room": ROOM_SCHEMA, "student": STUDENT_SCHEMA}
 
@@ -43,8 +43,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class RosterStore:
+    """``base``: a tables folder whose rows the store starts from; it is only read, never copied or changed."""
+
     spark: SparkSession
     root: str
+    base: str | None = None
 
     # --- paths ---------------------------------------------------------------
     def table_path(self, kind: str) -> str:
@@ -75,7 +78,11 @@ class RosterStore:
 
     def table(self, kind: str) -> DataFrame:
         """The stored table, listed afresh on every call."""
-        return self.spark.read.schema(SCHEMAS[kind]).parquet(self.table_path(kind))
+        own = self.spark.read.schema(SCHEMAS[kind]).parquet(self.table_path(kind))
+        if self.base is None:
+            return own
+        given = read_table(self.spark, self.base, kind).select(*SCHEMAS[kind].fieldNames())
+        return given.unionByName(own)
 
     # --- ledger --------------------------------------------------------------
     def ledger(self, kind: str) -> DataFrame:
@@ -93,14 +100,21 @@ class RosterStore:
             rows = deliveries.select(
                 F.lit(batch).alias("batch"), F.lit(state).alias("state"), "file", "landed_at"
             )
-        rows.withColumn("recorded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        rows.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(
             self.ledger_path(kind)
         )
 
-    def batch_states(self, kind: str) -> dict[str, set[str]]:
-        """Batch key -> recorded states.  One row per batch and state: small."""
+    def states_of(self, kind: str, batch: str) -> set[str]:
+        """The recorded states of one batch: four at most."""
+        rows = self.ledger(kind).filter(F.col("batch") == batch).select("state").distinct().collect()
+        return {r.state for r in rows}
+
+    def unfinished(self, kind: str) -> dict[str, set[str]]:
+        """Batch key -> recorded states, for batches neither done nor aborted."""
         out: dict[str, set[str]] = {}
-        for r in self.ledger(kind).select("batch", "state").distinct().collect():
+        led = self.ledger(kind)
+        ended = led.filter(F.col("state").isin("done", "aborted")).select("batch")
+        for r in led.join(ended, "batch", "left_anti").select("batch", "state").distinct().collect():
             out.setdefault(r.batch, set()).add(r.state)
         return out
 

@@ -24,15 +24,14 @@ from roster_engine.plans.store import RosterStore
 from roster_engine.sources.tables import LANDING_SCHEMA
 
 
-def read_landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landing-log rows from the Parquet files of ``folder``, oldest first."""
+def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landing-log rows, oldest file first; ``path`` is a folder of Parquet files or a single one."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A pattern matches a single file too, which a plain stream path must not be.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _tag(checkpoint: str) -> str:
@@ -46,8 +45,7 @@ def start_load_stream(store: RosterStore, kind: str, stream: DataFrame, checkpoi
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         key = f"{tag}-{batch_id:010d}"
-        apply_batch(store, kind, batch_df, key)
-        if on_batch is not None:
+        if apply_batch(store, kind, batch_df, key) and on_batch is not None:
             on_batch(key)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

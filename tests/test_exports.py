@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import json
 import os
 import tempfile
@@ -14,10 +13,9 @@ from roster_engine.plans import export, pipeline, reporting
 from roster_engine.sources.tables import read_rooms, read_students
 
 
-def _single_file(folder: str) -> str:
-    files = [f for f in glob.glob(os.path.join(folder, "part-*")) if os.path.getsize(f) >= 0]
-    assert len(files) == 1, files
-    return files[0]
+def _single_file(path: str) -> str:
+    assert os.path.isfile(path)
+    return path
 
 
 def _tricky(spark):
