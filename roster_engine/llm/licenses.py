@@ -56,7 +56,8 @@ class Automaton:
             elif symbol[0] == "{":
                 start = len(self.words) - 1
                 for _ in range(int(symbol[1:-1])):
-                    self.free[-1] = self._next()
+                    here = len(self.words) - 1
+                    self.free[here] = self._next()
                 for state in range(start, len(self.words) - 1):
                     self.skip[state].append(len(self.words) - 1)
             else:
