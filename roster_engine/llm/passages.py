@@ -5,14 +5,15 @@ phrase of half that length in both.  So the work goes in three steps:
 
 1. Phrases are counted by document; those of two or more documents recur.
 2. Around each recurring phrase, a document's words are cut out as a passage.
-   Equal passages become one, with its smallest document.
-3. Documents are dealt to blocks.  A block gets the passages whose phrases its
-   documents have, compiles their phrases into one automaton, and streams its
-   documents through it.  Each place where a phrase stands is extended to the
-   words that text and passage have in common.
+   Equal passages become one.  The windows of what is left are counted in the
+   same way, which confirms what recurs and names its smallest document.
+3. Documents are dealt to blocks.  A block gets the phrases that its documents
+   have, compiles them into one automaton, and streams its documents through
+   it.  Where a phrase stands, the windows around it are looked up.
 
 An automaton serves one block, so its size depends on the block and not on the
-corpus, and no document meets passages that it can't contain.
+corpus.  Windows that only one document has go nowhere, so a passage that
+stands in many different surroundings costs no more than in one.
 """
 
 from __future__ import annotations
@@ -24,61 +25,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm.staging import staged
-from roster_engine.llm.words import Words, covered, over_texts, pick, runs_hash, signed
+from roster_engine.llm.words import Words, covered, over_texts, pick, runs_hash, signed, slices
 
 SPAN = 50
 #: Characters of text in a block.
 BLOCK_CHARS = 8_000_000
 
 
-def phrases(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window's least-hashed phrase starts, for all windows of ``span`` words, without repeats; and its hash."""
+def least_phrases(words: Words, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window of ``span`` words starts, where its least-hashed phrase starts, and that phrase's hash."""
     size = span // 2
     runs = runs_hash(words.hashes(), size)
     n = len(words) - span + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     least, at = runs[:n].copy(), np.arange(n)
     for shift in range(1, span - size + 1):
         lower = runs[shift : shift + n] < least
         least[lower] = runs[shift : shift + n][lower]
         at[lower] = np.flatnonzero(lower) + shift
-    at = np.unique(at[words.left()[:n] >= span])
-    return at, runs[at]
-
+    windows = np.flatnonzero(words.left()[:n] >= span)
+    return windows, at[windows], least[windows]
 
-def found_words(line: str, automaton: ahocorasick.Automaton, key: int, span: int) -> np.ndarray | None:
-    """Which words of `` word word ... `` lie in a window that a passage of a smaller document has too; None if none can.
 
-    The automaton maps " phrase " to its passages: words before it, words after
-    it and the document, the smallest first.
-    """
-    hits = [x for x in automaton.iter(line) if x[1][0][0] < key]
-    if not hits:
-        return None
-    text_words = line[1:-1].split(" ")
-    begins = np.cumsum([1, *(len(w) + 1 for w in text_words)])
-    size = span // 2
-    starts, lengths = [], []
-    for end, passages in hits:
-        after = int(np.searchsorted(begins, end + 1))
-        first = after - size
-        for owner, before, behind in passages:
-            if owner >= key:
-                break
-            left = right = 0
-            while left < len(before) and left < first and before[-1 - left] == text_words[first - 1 - left]:
-                left += 1
-            while right < len(behind) and after + right < len(text_words) and behind[right] == text_words[after + right]:
-                right += 1
-            if left + size + right >= span:
-                starts.append(first - left)
-                lengths.append(left + size + right)
-                if left + right == 2 * (span - size):
-                    break
-    if not starts:
-        return None
-    return covered(np.array(starts), np.array(lengths), len(text_words))
+def phrases(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least-hashed phrases of all windows, without repeats: where they start, and their hashes."""
+    _, at, found = least_phrases(words, span)
+    at, which = np.unique(at, return_index=True)
+    return at, found[which]
+
+
+class Block:
+    """What recurs in a block of documents: an automaton of phrases, and the windows around them with their smallest document."""
+
+    def __init__(self, phrases: list[str], windows: np.ndarray, owners: np.ndarray, span: int):
+        self.span = span
+        self.automaton = ahocorasick.Automaton()
+        for phrase in phrases:
+            self.automaton.add_word(f" {phrase} ", True)
+        self.automaton.make_automaton()
+        order = np.argsort(windows)
+        self.windows, self.owners = windows[order], owners[order]
+
+    def repeated(self, line: str, windows: np.ndarray, key) -> np.ndarray | None:
+        """Which words of the text lie in a window that a smaller document has too; None if none do.
+
+        ``line`` is the text with one space before and after every word, and
+        ``windows`` the hashes of its windows.
+        """
+        if not len(self.windows) or not len(windows):
+            return None
+        ends = np.fromiter((end for end, _ in self.automaton.iter(line)), np.int64)
+        if not len(ends):
+            return None
+        spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), np.uint32) == 32)
+        size = self.span // 2
+        first = np.searchsorted(spaces, ends) - size
+        near = np.unique(first[:, None] - np.arange(self.span - size + 1))
+        near = near[(near >= 0) & (near < len(windows))]
+        at = np.minimum(np.searchsorted(self.windows, windows[near]), len(self.windows) - 1)
+        near, at = near[self.windows[at] == windows[near]], at[self.windows[at] == windows[near]]
+        near = near[(self.owners[at] < key).astype(bool)]
+        return covered(near, self.span, len(spaces) - 1) if len(near) else None
 
 
 def without_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,33 +131,46 @@ def without_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text
 
     with_phrases = keyed.join(by_document, "key")
     pieces = over_texts(with_phrases, cut, f"key {kind}, phrase long, passage string, before int")
-    passages = staged(pieces.groupBy("phrase", "passage", "before").agg(F.min("key").alias("owner")), "passages")
+    passages = pieces.groupBy("phrase", "passage", "before").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    passages = staged(passages.withColumnRenamed("passage", "text"), "passages")
+
+    def opened(part: pa.RecordBatch) -> dict:
+        words = Words(part["text"])
+        windows, at, _ = least_phrases(words, span)
+        of = words.text_of()[windows]
+        own = at == words.first[of] + part["before"].to_numpy()[of]
+        of = pa.array(of[own])
+        return {c: part[c].take(of) for c in ("phrase", "least", "most")} | {"window": signed(runs_hash(words.hashes(), span)[windows[own]])}
+
+    windows = over_texts(passages, opened, f"phrase long, least {kind}, most {kind}, window long")
+    shared = windows.groupBy("phrase", "window").agg(F.min("least").alias("owner"), F.max("most").alias("most"))
+    shared = staged(shared.where("owner < most").drop("most"), "windows")
+    wording = F.array_join(F.slice(F.split("text", " "), F.col("before") + 1, span // 2), " ")
+    wordings = passages.groupBy("phrase").agg(F.min(wording).alias("wording")).join(shared.select("phrase").distinct(), "phrase")
 
     blocks = max(1, -(-int(rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARS))
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
-    sent = needed.join(passages, "phrase").where("owner < key").select(block.alias("block"), "passage", "before", "owner").distinct()
+    wanted = needed.select(block.alias("block"), "phrase").distinct()
+    sent = wanted.join(shared, "phrase").select("block", "window", "owner", F.lit(None).cast("string").alias("wording"))
+    sent = sent.unionByName(wanted.join(wordings, "phrase").select("block", "wording"), allowMissingColumns=True)
 
     def cleaned(texts: pa.Table, known: pa.Table) -> pa.Table:
-        size = span // 2
-        patterns: dict[str, list[tuple]] = {}
-        for owner, passage, before in sorted(zip(*(known[c].to_pylist() for c in ("owner", "passage", "before")))):
-            own = passage.split(" ")
-            phrase = " ".join(own[before : before + size])
-            patterns.setdefault(f" {phrase} ", []).append((owner, own[:before], own[before + size :]))
-        automaton = ahocorasick.Automaton()
-        for phrase, found in patterns.items():
-            automaton.add_word(phrase, found)
-        automaton.make_automaton()
+        found = known.filter(known["window"].is_valid())
+        recurring = Block(known["wording"].drop_null().to_pylist(), found["window"].to_numpy(), found["owner"].to_numpy(), span)
         out = {"key": texts["key"], "n_words": [], "n_removed": [], "kept": []}
-        for name, value in zip(texts["key"].to_pylist(), texts["text"].to_pylist()):
-            kept = b" ".join((value or "").encode().split()).decode()
-            n = kept.count(" ") + 1 if kept else 0
-            gone = found_words(f" {kept} ", automaton, name, span) if patterns and name is not None else None
-            if gone is not None:
-                kept = " ".join([w for w, g in zip(kept.split(" "), gone.tolist()) if not g])
-            out["n_words"].append(n)
-            out["n_removed"].append(0 if gone is None else int(gone.sum()))
-            out["kept"].append(kept)
+        for part in (x for batch in texts.to_batches() for x in slices(batch)):
+            words = Words(part["text"])
+            hashes = signed(runs_hash(words.hashes(), span))
+            for i, (name, value) in enumerate(zip(part["key"].to_pylist(), part["text"].to_pylist())):
+                kept = b" ".join((value or "").encode().split()).decode()
+                n = int(words.count[i])
+                own = hashes[words.first[i] : max(words.first[i], words.first[i + 1] - span + 1)]
+                gone = recurring.repeated(f" {kept} ", own, name) if name is not None else None
+                if gone is not None:
+                    kept = " ".join([w for w, g in zip(kept.split(" "), gone.tolist()) if not g])
+                out["n_words"].append(n)
+                out["n_removed"].append(0 if gone is None else int(gone.sum()))
+                out["kept"].append(kept)
         return pa.table({"key": out["key"], "n_words": pa.array(out["n_words"], pa.int64()), "n_removed": pa.array(out["n_removed"], pa.int64()), "kept": pa.array(out["kept"], pa.string())})
 
     texts = rows.withColumn("block", F.coalesce(block, F.lit(0)))
