@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roster_engine.functions.fields import batch_date, utc_day
-from roster_engine.operators.elements import DELIVERY, ELEMENT, bad_deliveries, distinct_elements, with_object_flag
+from roster_engine.operators.elements import DELIVERY, ELEMENT, distinct_elements, with_object_flag
 
 
 def malformed_deliveries(log: DataFrame, source: str) -> DataFrame:
     """``source, file, landed_at, elements, bad_pos``: deliveries refused whole."""
     flagged = with_object_flag(distinct_elements(log))
-    sizes = flagged.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("elements"))
-    bad = bad_deliveries(flagged)
-    return bad.join(sizes, DELIVERY, "inner").select(
+    sizes = flagged.groupBy(*DELIVERY).agg(
+        F.count(F.lit(1)).alias("elements"),
+        F.count(F.when(~F.col("is_object"), 1)).alias("broken"),
+        F.min(F.when(~F.col("is_object"), F.col("pos"))).alias("bad_pos"),
+    )
+    return sizes.filter("broken > 0").select(
         F.lit(source).alias("source"), "file", "landed_at", "elements", "bad_pos"
     )
 

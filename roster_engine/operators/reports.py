@@ -211,7 +211,8 @@ def left_join_rooms_students(rooms: DataFrame, students: DataFrame) -> DataFrame
     paired = s.join(r, s.room == r.room_id, "inner").select(
         "room_id", "room_name", "student_id", "birthday", "sex"
     )
-    empty = r.join(s, r.room_id == s.room, "left_anti").select(
+    occupied = students.select("room").distinct()
+    empty = r.join(occupied, r.room_id == occupied.room, "left_anti").select(
         "room_id",
         "room_name",
         F.lit(None).cast("long").alias("student_id"),
@@ -226,19 +227,18 @@ def youngest_rooms_monthly(
 ) -> DataFrame:
     """``youngest_rooms`` for the first day of every month of ``year``.
 
-    Each student is expanded to the twelve dates (a generator, not a join),
-    aggregated per (date, room) map-side, and ranked with a per-date
+    One aggregate per room has a sum of ages for each of the twelve dates; only
+    its rows are expanded to dates.  They are ranked with a per-date
     ``row_number`` filter, which Spark runs as a group limit before the
     shuffle.  Empty rooms rank after every occupied room, by id; only the
     ``k`` lowest ids among them can ever qualify, so only those are added.
     """
     dates = [_dt.date(year, m, 1) for m in range(1, 13)]
     date_array = F.array(*[F.lit(d) for d in dates])
-    expanded = students.select("room", "birthday", F.explode(date_array).alias("as_of"))
-    stats = expanded.groupBy("as_of", "room").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.sum(age_years(midnight(F.col("as_of")), F.col("birthday"))).alias("sum_years"),
-    )
+    sums = [F.sum(age_years(midnight(F.lit(d)), F.col("birthday"))) for d in dates]
+    per_date = F.array(*[F.struct(F.lit(d).alias("as_of"), s.alias("sum_years")) for d, s in zip(dates, sums)])
+    per_room = students.groupBy("room").agg(F.count(F.lit(1)).alias("members"), per_date.alias("dates"))
+    stats = per_room.select("room", "members", F.inline("dates"))
     occupied = stats.join(rooms, stats.room == rooms.id, "left_semi").select(
         "as_of", F.col("room").alias("id"), _average_age().alias("average_age")
     )

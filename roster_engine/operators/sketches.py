@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roster_engine.functions.ages import DEFAULT_AS_OF, age_units, midnight, units_to_years
-from roster_engine.operators.reports import room_occupancy
+from roster_engine.operators.reports import room_counts
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def room_size_quantiles(rooms: DataFrame, students: DataFrame, qs=QUANTILES, accuracy: int = 10000) -> DataFrame:
     """``q, value``: approximate quantiles of occupancy over all rooms (empty ones count 0)."""
-    occ = room_occupancy(rooms, students)
-    sketch = occ.agg(F.percentile_approx("count", list(qs), accuracy).alias("v"))
+    counts = room_counts(students)
+    sizes = rooms.join(counts, rooms.id == counts.room, "left").select(F.coalesce("count", F.lit(0)).alias("size"))
+    sketch = sizes.agg(F.percentile_approx("size", list(qs), accuracy).alias("v"))
     return sketch.select(
         F.posexplode("v").alias("i", "value")
     ).select(F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), F.col("value").cast("long").alias("value"))

@@ -41,6 +41,11 @@ def split_statements(script: str) -> list[str]:
             j = script.find("\n", i)
             i = len(script) if j < 0 else j
             continue
+        elif script.startswith("/*", i):
+            j = script.find("*/", i + 2)
+            i = len(script) if j < 0 else j + 2
+            buf.append(" ")
+            continue
         elif ch == ";":
             out.append("".join(buf))
             buf = []
@@ -59,4 +64,4 @@ def run_report_script(spark: SparkSession, script: str) -> list[DataFrame]:
 def run_setup_script(spark: SparkSession, script: str) -> None:
     """Run each statement for its effect on tables; errors propagate."""
     for statement in split_statements(script):
-        spark.sql(statement).collect()
+        spark.sql(statement)
