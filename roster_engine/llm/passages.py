@@ -8,8 +8,8 @@ phrase of half that length in both.  So the work goes in three steps:
    Equal passages become one.  The windows of what is left are counted in the
    same way, which confirms what recurs and names its smallest document.
 3. Documents are dealt to blocks.  A block gets the phrases that its documents
-   have, compiles them into one automaton, and streams its documents through
-   it.  Where a phrase stands, the windows around it are looked up.
+   have, compiles their openings into one automaton, and streams its documents
+   through it.  Where a phrase stands, the windows around it are looked up.
 
 An automaton serves one block, so its size depends on the block and not on the
 corpus.  Windows that only one document has go nowhere, so a passage that
@@ -28,6 +28,8 @@ from roster_engine.llm.staging import staged
 from roster_engine.llm.words import Words, covered, over_texts, pick, runs_hash, signed, slices
 
 SPAN = 50
+#: Words of a phrase that an automaton looks for.  The window lookup settles the rest, and longer patterns only take memory.
+OPENING = 8
 #: Characters of text in a block.
 BLOCK_CHARS = 8_000_000
 
@@ -56,13 +58,13 @@ def phrases(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Block:
-    """What recurs in a block of documents: an automaton of phrases, and the windows around them with their smallest document."""
+    """What recurs in a block of documents: an automaton of phrase openings, and the windows around them with their smallest document."""
 
-    def __init__(self, phrases: list[str], windows: np.ndarray, owners: np.ndarray, span: int):
+    def __init__(self, openings: list[str], windows: np.ndarray, owners: np.ndarray, span: int):
         self.span = span
         self.automaton = ahocorasick.Automaton()
-        for phrase in phrases:
-            self.automaton.add_word(f" {phrase} ", True)
+        for opening in openings:
+            self.automaton.add_word(f" {opening} ", True)
         self.automaton.make_automaton()
         order = np.argsort(windows)
         self.windows, self.owners = windows[order], owners[order]
@@ -80,7 +82,7 @@ class Block:
             return None
         spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), np.uint32) == 32)
         size = self.span // 2
-        first = np.searchsorted(spaces, ends) - size
+        first = np.searchsorted(spaces, ends) - min(OPENING, size)
         near = np.unique(first[:, None] - np.arange(self.span - size + 1))
         near = near[(near >= 0) & (near < len(windows))]
         at = np.minimum(np.searchsorted(self.windows, windows[near]), len(self.windows) - 1)
@@ -145,14 +147,14 @@ def without_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text
     windows = over_texts(passages, opened, f"phrase long, least {kind}, most {kind}, window long")
     shared = windows.groupBy("phrase", "window").agg(F.min("least").alias("owner"), F.max("most").alias("most"))
     shared = staged(shared.where("owner < most").drop("most"), "windows")
-    wording = F.array_join(F.slice(F.split("text", " "), F.col("before") + 1, span // 2), " ")
+    wording = F.array_join(F.slice(F.split("text", " "), F.col("before") + 1, min(OPENING, span // 2)), " ")
     wordings = passages.groupBy("phrase").agg(F.min(wording).alias("wording")).join(shared.select("phrase").distinct(), "phrase")
 
     blocks = max(1, -(-int(rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARS))
     block = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
     wanted = needed.select(block.alias("block"), "phrase").distinct()
     sent = wanted.join(shared, "phrase").select("block", "window", "owner", F.lit(None).cast("string").alias("wording"))
-    sent = sent.unionByName(wanted.join(wordings, "phrase").select("block", "wording"), allowMissingColumns=True)
+    sent = sent.unionByName(wanted.join(wordings, "phrase").select("block", "wording").distinct(), allowMissingColumns=True)
 
     def cleaned(texts: pa.Table, known: pa.Table) -> pa.Table:
         found = known.filter(known["window"].is_valid())
