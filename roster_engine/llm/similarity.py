@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm.staging import staged
-from roster_engine.llm.words import LOWER, Words, mixed, over_texts, pick, runs_hash, signed
+from roster_engine.llm.words import LOWER, Words, mixed, over_texts, pick, runs_hash, signed, slices
 
 #: N-grams that one task compares at most, or twice as many where a cluster is split.
 TASK_NGRAMS = 4_000_000
@@ -222,21 +222,20 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     members = clusters.join(tasks, "least").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
     wanted = rows.join(members.select("key", "node", "least", "chunks", "chunk"), "key")
 
-    def compared(part: pa.RecordBatch) -> dict:
-        grams, first = ngram_sets(part["text"], n)
-        lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(signed(grams)))
-        same = pa.array(_digests(grams, first) == part["node"].to_numpy())
-        return {c: part[c].filter(same) for c in ("node", "least", "chunks", "chunk")} | {"grams": lists.filter(same)}
-
-    full = over_texts(wanted, compared, "node long, least long, chunks int, chunk int, grams array<long>")
+    # Texts take far less room in a shuffle than their n-grams do.
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = full.withColumn("other", other).select("node", "grams", "least", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"))
+    dealt = wanted.withColumn("other", other).select("node", "text", "least", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"))
 
     def links(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        lists = pa.concat_arrays(group["grams"].chunks)
-        own, at = np.unique(group["node"].to_numpy(), return_index=True)
-        lists = lists.take(pa.array(at))
+        nodes, sets_of = [], []
+        for part in (x for batch in group.to_batches() for x in slices(batch)):
+            grams, first = ngram_sets(part["text"], n)
+            own = part["node"].to_numpy()
+            same = _digests(grams, first) == own  # a repeated key may have other texts
+            nodes.append(own[same])
+            sets_of.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(signed(grams))).filter(pa.array(same)))
+        own, at = np.unique(np.concatenate(nodes), return_index=True)
+        lists = pa.concat_arrays(sets_of).take(pa.array(at))
         first = lists.offsets.to_numpy().astype(np.int64)
         found = linked(own, lists.values.to_numpy(), first, percent)
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
