@@ -6,6 +6,10 @@ sets, so the two share its signature: no similar pair is missed.  Parts come
 in groups, and the subsets of a group that may be left untouched are listed
 (here: either one of two).
 
+Parts that hold a common phrase alone are the same in many unrelated sets.  But
+similar sets share more signatures than one, so each set leaves out as many of
+its most common ones as it can spare: some shared signature remains.
+
 What shares a signature is gathered into clusters, and only inside a cluster
 are sets compared.  Neither step lists all pairs: a signature links its sets
 to one of them, and a comparison is left out when it can't change which sets
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_engine.llm.staging import staged
@@ -63,21 +67,21 @@ class Signatures:
         parts = self.differ + 1 + np.where(self.differ > 0, 2 + self.differ // 8, 0)
         self.parts = parts + parts % 2
 
-    def of(self, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures, and the place of the set of each."""
+    def of(self, grams: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a set's own size band and the one above: signatures, the place of the set of each, and how many each set can spare."""
         size = np.diff(first)
         own = np.searchsorted(self.bounds, size, "right") - 1
         reach = np.floor(size / self.similarity + 1e-9).astype(np.int64)
-        out = [self._of_band(grams, first, np.flatnonzero(size > 0), own)]
-        out.append(self._of_band(grams, first, np.flatnonzero((size > 0) & (reach >= self.bounds[own + 1])), own + 1))
-        return tuple(np.concatenate(x) for x in zip(*out))
+        above = np.flatnonzero((size > 0) & (reach >= self.bounds[own + 1]))
+        return [self._of_band(grams, first, np.flatnonzero(size > 0), own), self._of_band(grams, first, above, own + 1)]
 
-    def _of_band(self, grams: np.ndarray, first: np.ndarray, sets: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _of_band(self, grams: np.ndarray, first: np.ndarray, sets: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        spare = np.zeros(len(first) - 1, np.int64)
         sets = sets[self.differ[band[sets]] > 0]  # else only equal sets are similar
         size = np.diff(first)[sets]
         parts = self.parts[band[sets]]
         if not len(sets):
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), spare
         at = np.repeat(first[sets] - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
         values = grams[at]
         # Parts are ranges of the hash, so each is one stretch of a sorted set.
@@ -89,9 +93,14 @@ class Signatures:
         sums = np.add.reduceat(mixed(values), new)
         seed = mixed((band[sets][of] << 32).astype(np.uint64) + (full - start[of]).astype(np.uint64) + np.uint64(1))
         empty = parts - np.bincount(of, minlength=len(sets))
-        bare = np.flatnonzero(empty >= parts - self.differ[band[sets]])
+        # Seen from one set, whatever is similar to it differs in no more than this.
+        reach = np.floor(size / self.similarity + 1e-9)
+        differ = np.minimum(np.floor((size + reach) * (1 - self.similarity) / (1 + self.similarity) + 1e-9), self.differ[band[sets]])
+        shared = (parts - differ - empty).astype(np.int64)  # signatures in common with any similar set, at least
+        spare[sets] = np.maximum(shared - 1, 0)
+        bare = np.flatnonzero(shared <= 0)
         blank = mixed(mixed(band[sets][bare].astype(np.uint64)) + np.uint64(7))
-        return np.concatenate([mixed(sums ^ seed), blank]), np.concatenate([sets[of], sets[bare]])
+        return np.concatenate([mixed(sums ^ seed), blank]), np.concatenate([sets[of], sets[bare]]), spare
 
 
 def hopeful_groups(which: np.ndarray, first: np.ndarray, percent: int) -> list[np.ndarray]:
@@ -186,6 +195,21 @@ def components(edges: DataFrame) -> DataFrame:
             return found
 
 
+def candidates(sets: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all sets with a shared signature, without the most common ones that sets can spare."""
+    own = F.struct((F.col("row") * 2).alias("set"), F.col("spare_own").alias("spare"), F.col("own").alias("signatures"))
+    above = F.struct((F.col("row") * 2 + 1).alias("set"), F.col("spare_above").alias("spare"), F.col("above").alias("signatures"))
+    bands = sets.select("node", F.explode(F.array(own, above)).alias("x")).select("node", "x.*")
+    listed = bands.select("set", F.explode("signatures").alias("signature"))
+    recurring = listed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    common_first = Window.partitionBy("set").orderBy(F.desc("n"), "signature")
+    ranked = listed.join(recurring, "signature").withColumn("place", F.row_number().over(common_first))
+    kept = ranked.join(bands.select("set", "node", "spare"), "set").where("place > spare").select("node", "signature")
+    kept = staged(kept, "signatures")
+    shared = kept.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
+    return kept.join(shared, "signature").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component``, the least key that links lead to.
 
@@ -200,22 +224,23 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     def sets(part: pa.RecordBatch) -> dict:
         grams, first = ngram_sets(part["text"], n)
         size = np.diff(first)
-        found, of = signatures.of(grams, first)
-        order = np.argsort(of, kind="stable")
-        bounds = np.searchsorted(of[order], np.arange(len(size) + 1)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(signed(found[order])))
-        return {"key": part["key"], "n_shingles": size, "node": _digests(grams, first), "signatures": lists}
+        out = {"key": part["key"], "n_shingles": size, "node": _digests(grams, first)}
+        for band, (found, of, spare) in zip(("own", "above"), signatures.of(grams, first), strict=True):
+            order = np.argsort(of, kind="stable")
+            bounds = np.searchsorted(of[order], np.arange(len(size) + 1)).astype(np.int32)
+            out[band] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(signed(found[order])))
+            out[f"spare_{band}"] = spare
+        return out
 
     rows = pick(docs, key, text).toDF("key", "text")
     key_type = rows.schema["key"].dataType.simpleString()
-    read = staged(over_texts(rows, sets, f"key {key_type}, n_shingles long, node long, signatures array<long>"), "sets")
+    schema = f"key {key_type}, n_shingles long, node long, own array<long>, spare_own long, above array<long>, spare_above long"
+    read = staged(over_texts(rows, sets, schema).withColumn("row", F.monotonically_increasing_id()), "sets")
 
     known = read.where("key IS NOT NULL AND n_shingles > 0")
     nodes = staged(known.groupBy("node").agg(F.min("key").alias("key"), F.min("n_shingles").alias("size")), "nodes")
-    chosen = known.join(nodes.select("node", "key"), ["node", "key"]).dropDuplicates(["node"])
-    listed = staged(chosen.select("node", F.explode("signatures").alias("signature")), "signatures")
-    shared = listed.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
-    edges = listed.join(shared, "signature").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    chosen = known.join(nodes.select("node", "key"), ["node", "key"])
+    edges = candidates(chosen)
     clusters = components(edges).withColumnRenamed("a", "node").join(nodes, "node")
 
     tasks = clusters.groupBy("least").agg(F.ceil(F.sum("size") / TASK_NGRAMS).cast("int").alias("chunks"))

@@ -120,6 +120,31 @@ def test_groups_near_copies(docs, n, percent):
     assert got == {k: {2: 1, 3: 1, 8: 7}.get(k, k) for k in [*range(1, 14), None]}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature_that_none_can_spare(percent):
+    draw = np.random.default_rng(percent)
+    phrases = draw.integers(0, 1 << 64, 60, np.uint64)  # in many sets
+    sets = []
+    for size in [*range(1, 60), *range(60, 900, 7)]:
+        base = np.unique(np.concatenate([draw.integers(0, 1 << 64, size, np.uint64), draw.choice(phrases, size // 6)]))
+        apart = int(len(base) * (100 - percent) / 100)  # as far from the first set as is still similar
+        sets += [base, base[draw.permutation(len(base))[apart:]]]
+    sets = [np.sort(x) for x in sets]
+    first = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+    listed = [{} for _ in sets]
+    bands = similarity.Signatures(percent).of(np.concatenate(sets), first)
+    often = Counter(x for found, _, _ in bands for x in found.tolist())
+    for found, of, spare in bands:
+        for i in range(len(sets)):
+            ranked = sorted(found[of == i].tolist(), key=lambda x: (-often[x], x))
+            listed[i] |= dict.fromkeys(ranked[spare[i] :])
+    for i in range(0, len(sets), 2):
+        a, b = sets[i], sets[i + 1]
+        both = len(np.intersect1d(a, b))
+        if len(a) != len(b) and 100 * both >= percent * (len(a) + len(b) - both):
+            assert listed[i].keys() & listed[i + 1].keys(), (len(a), len(b))
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), "big" if i % 2 else None) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
