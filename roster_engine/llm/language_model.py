@@ -1,15 +1,15 @@
 """Scoring texts with a weighted backoff automaton.
 
-Frequent word sequences are states.  From a state, a known next word follows
+Recurring word sequences are states.  From a state, a known next word follows
 an arc with its log-probability; any other word first takes the failure arc to
 the state of the shorter history, at the cost of its weight.  One pass over a
 text from left to right carries the state along and adds up.
 
-Every word of the corpus has its exact count.  That table grows with the
-corpus, so it is never sent around: each chunk of texts is joined with the
-counts of its own words.  Longer sequences only become states if they make up
-``least_share`` of all tokens or more, so there can be no more than
-``1 / least_share`` of each length, and those go to every task.
+Every word of the corpus has its count, and so has every pair and triple that
+occurs ``least_count`` times or more.  These tables grow with the corpus, so
+they are never sent around: each chunk of texts gets the counts of its own
+words and sequences, and its automaton is built from those.  Sequences are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm.staging import staged
-from roster_engine.llm.words import LOWER, Words, over_texts, pick
+from roster_engine.llm.words import LOWER, Words, over_texts, pick, runs_hash
 
 END = "\n"  # no word holds a line feed
-LEAST_SHARE = 1e-5
+LEAST_COUNT = 2
 DISCOUNT = 0.5
 ORDER = 3
+#: Sequences that one task counts, about.
+TASK_SEQUENCES = 1 << 19
+_END_HASH = np.uint64(0x5851F42D4C957F2D)
 
 
 def held_out(key: str) -> bool:
@@ -65,21 +68,26 @@ def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
 
 
 class Automaton:
-    """States for frequent histories; state 0 is the empty one.  Words are the places of frequent words, from 0."""
+    """States for recurring histories; state 0 is the empty one.  Words are places in ``singles``, their counts.
 
-    def __init__(self, total: int, singles: list[int], longer: list[dict[tuple[int, ...], int]]):
+    ``given`` has, for histories with more next words than ``longer`` lists,
+    the discounted counts of all of them, added up.
+    """
+
+    def __init__(self, total: int, singles: list[int], longer: list[dict[tuple[int, ...], int]], given: dict[tuple[int, ...], float] | None = None):
+        given = given or {}
         counts = {(w,): c for w, c in enumerate(singles)} | {k: c for level in longer for k, c in level.items()}
-        kept: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        kept: dict[tuple[int, ...], list[tuple[int, int]]] = {h: [] for h in given}
         for gram, count in counts.items():
             if len(gram) > 1:
                 kept.setdefault(gram[:-1], []).append((gram[-1], count))
-        self.state = {(): 0} | {h: i + 1 for i, h in enumerate(sorted(kept))}
+        self.state = {(): 0} | {h: i + 1 for i, h in enumerate(kept)}
         self.arcs: list[dict[int, tuple[int, float]]] = [{} for _ in self.state]
         self.fail = [(0, 0.0)] * len(self.state)
         self.start = [self._after((w,)) for w in range(len(singles))]
         for history, nexts in kept.items():
             here, seen = self.state[history], counts[history]
-            mass = sum(c - DISCOUNT for _, c in nexts) / seen
+            mass = (given[history] if history in given else sum(c - DISCOUNT for _, c in nexts)) / seen
             self.fail[here] = (self._after(history[1:]), math.log10(max(1 - mass, DISCOUNT / seen)))
             self.arcs[here] = {w: (self._after((*history, w)), (c - DISCOUNT) / seen) for w, c in nexts}
         self.total = total
@@ -106,7 +114,7 @@ class Automaton:
         return score + math.log10((singles[word] + 1) / self.total)
 
     def score(self, words: list[int], base: list[float], end: int) -> float:
-        """The log-probability of a text: places of its words (-1: not frequent), and each word's own log-probability."""
+        """The log-probability of a text: places of its words (-1: not listed), and each word's own log-probability."""
         arcs, fail, start = self.arcs, self.fail, self.start
         state, total = self._after((end,)) if end >= 0 else 0, 0.0
         for word, alone in zip(words, base):
@@ -123,60 +131,132 @@ class Automaton:
         return total
 
 
-def _frequent(chunks: DataFrame, place: dict[str, int], known: set[tuple[int, ...]], length: int, least: float) -> dict[tuple[int, ...], int]:
-    """Counts of the word sequences of ``length`` whose beginning is ``known``, if ``least`` or more."""
-    width = len(place) + 1
-    heads = np.array(sorted(_number(k, width) for k in known), np.int64)
+def _sequences(chunk: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word sequences of a chunk by hash: hash, hash without the last word, training count, and a place where each begins.
+
+    Places count from an end before the first text, since a text begins after
+    an end, whatever stands before it in the chunk.
+    """
+    names = chunk["words"]
+    hashes = np.append(Words(names.slice(0, len(names) - 1)).hashes(), _END_HASH)
+    codes = np.concatenate([[len(names) - 1], chunk["codes"].to_numpy()])
+    use = np.repeat(~chunk["held"].to_numpy(zero_copy_only=False), chunk["lengths"].to_numpy())
+    n = len(codes) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    good = np.ones(n, bool)
+    for i in range(1, length - 1):
+        good &= codes[i : i + n] != len(names) - 1
+    at = np.flatnonzero(good)
+    found = hashes[codes]
+    grams, first, which = np.unique(runs_hash(found, length)[at], return_index=True, return_inverse=True)
+    trained = np.bincount(which, np.concatenate([[False], use])[at + length - 1], len(grams)).astype(np.int64)
+    first = at[first]
+    heads = runs_hash(found, length - 1)[first] if length > 1 else np.zeros(len(first), np.uint64)
+    return grams, heads, trained, first
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _wide(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64)
+
+
+def _steps(grams: np.ndarray) -> bytes:
+    """Sorted hashes as differences, all first bytes before all second ones, which compresses better."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _chunk(batch: pa.RecordBatch, row: int) -> dict:
+    return {name: batch[name][row].values for name in ("words", "codes", "lengths", "held")}
+
+
+def _found(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`_counted` has for the sequences of a chunk, in the order of :func:`_sequences`."""
+    parts = batch[f"found{length}"][row].as_py() or []  # texts without words have no triples
+    columns = [[_wide(x[name], x["size"]) for x in parts] for name in ("n", "halves", "own")]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in columns)
+
+
+def _counted(chunks: DataFrame, length: int, least: int, buckets: int) -> DataFrame:
+    """For each chunk, the counts of its word sequences of ``length`` in all texts, as ``found`` with the length.
+
+    ``n`` is 0 if below ``least``.  ``halves`` is twice the sum of the
+    discounted counts of all next words, which comes from the next length if
+    ``chunks`` has it.  ``own`` is 1 in one of the chunks that have the
+    sequence, so that it is added up once.
+    """
+    longer = f"found{length + 1}" in chunks.columns
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                to = np.array([place.get(w, -1) for w in batch["words"][row].values.to_pylist()], np.int64)
-                codes = to[batch["codes"][row].values.to_numpy()]
-                lengths = batch["lengths"][row].values.to_numpy()
-                use = np.repeat(~batch["held"][row].values.to_numpy(zero_copy_only=False), lengths)
-                # A text begins after an end, whatever stands before it in the chunk.
-                if END not in place or not len(codes):
-                    continue
-                codes = np.concatenate([[place[END]], codes])
-                use = np.concatenate([use[:1], use])
-                n = len(codes) - length + 1
-                if n <= 0:
-                    continue
-                head, good = np.zeros(n, np.int64), np.ones(n, bool)
-                for i in range(length):
-                    part = codes[i : i + n]
-                    good &= (part >= 0) & (use[i : i + n] if i == length - 1 else True)
-                    if 0 < i < length - 1:
-                        good &= part != place[END]
-                    if i < length - 1:
-                        head = head * width + part + 1
-                at = np.minimum(np.searchsorted(heads, head), len(heads) - 1)
-                good &= heads[at] == head
-                grams, counts = np.unique((head * width + codes[length - 1 :] + 1)[good], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
-    if not known:
-        return {}
-    found = chunks.select("words", "codes", "lengths", "held").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    out = {}
-    for gram, n in found.where(F.col("n") >= least).collect():
-        parts = []
-        for _ in range(length):
-            gram, part = divmod(gram, width)
-            parts.append(part - 1)
-        out[tuple(reversed(parts))] = n
-    return out
-
-
-def _number(gram: tuple[int, ...], width: int) -> int:
-    n = 0
-    for part in gram:
-        n = n * width + part + 1
-    return n
-
-
-def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
+                chunk = _chunk(batch, row)
+                grams, _, trained, _ = _sequences(chunk, length)
+                halves = np.zeros(len(grams), np.int64)
+                if longer:
+                    n, _, own = _found(batch, row, length + 1)
+                    use = (n > 0) & (own > 0)
+                    at = np.searchsorted(grams, _sequences(chunk, length + 1)[1][use])
+                    halves = np.bincount(at, 2 * (n[use] - DISCOUNT), len(grams)).astype(np.int64)
+                # Buckets are ranges of the hash, so in their order the parts of a chunk are its sorted sequences.
+                bucket = (grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                to, start = np.unique(bucket.astype(np.int64), return_index=True)
+                spans = [slice(a, b) for a, b in zip(start, [*start[1:], len(grams)])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(to),
+                    pa.array(np.full(len(to), batch["chunk"][row].as_py(), np.int64)),
+                    pa.array([_steps(grams[x]) for x in spans], pa.binary()),
+                    pa.array([_narrow(trained[x]) for x in spans], pa.binary()),
+                    pa.array([_narrow(halves[x]) for x in spans], pa.binary()),
+                ], ["bucket", "chunk", "grams", "n", "halves"])
+
+    def count(dealt: pa.Table) -> pa.Table:
+        lists = [_from_steps(x.as_py()) for x in dealt["grams"]]
+        size = [len(x) for x in lists]
+        grams, first, which = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        ends = np.cumsum(size)[:-1]
+        own = np.zeros(len(which), np.int64)
+        own[first] = 1
+        out = {"bucket": dealt["bucket"], "chunk": dealt["chunk"], "size": pa.array(size, pa.int64())}
+        for name in ("n", "halves"):
+            values = np.concatenate([_wide(x.as_py(), k) for x, k in zip(dealt[name], size)])
+            total = np.bincount(which, values, len(grams)).astype(np.int64)
+            if name == "n":
+                total[total < least] = 0
+            out[name] = pa.array([_narrow(x) for x in np.split(total[which], ends)], pa.binary())
+        return pa.table(out | {"own": pa.array([_narrow(x) for x in np.split(own, ends)], pa.binary())})
+
+    dealt = chunks.mapInArrow(deal, "bucket long, chunk long, grams binary, n binary, halves binary")
+    schema = "bucket long, chunk long, size long, n binary, halves binary, own binary"
+    parts = staged(dealt.groupBy("bucket").applyInArrow(count, schema), f"sequences-{length}")
+    return parts.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "size", "n", "halves", "own"))).alias(f"found{length}"))
+
+
+def _automaton(chunk: dict, total: int, seen: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> Automaton:
+    """The automaton of what a chunk holds; ``found`` has the counts of its sequences, by length from 1."""
+    codes = np.concatenate([[len(seen) - 1], chunk["codes"].to_numpy()])
+    longer, given = [], {}
+    known = {(w,): n for w, n in enumerate(seen.tolist()) if n}
+    for length, (n, halves, _) in enumerate(found, 1):
+        first = _sequences(chunk, length)[3]
+        use = np.flatnonzero((n > 0) | (halves > 0))
+        grams = list(zip(*[codes[first[use] + i].tolist() for i in range(length)]))
+        if length > 1:
+            known = {g: c for g, c in zip(grams, n[use].tolist()) if c and g[:-1] in known}
+            longer.append(known)
+        given |= {g: m / 2 for g, m in zip(grams, halves[use].tolist()) if m and g in known}
+    return Automaton(total, seen.tolist(), longer, given)
+
+
+def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", least_count: int = LEAST_COUNT) -> DataFrame:
     """One row per document: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are lower-cased words and one end.  ``base_score`` takes words one
@@ -189,24 +269,21 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", least_share
     pairs = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "x")).select("chunk", "at", "x.words", "x.trained")
     counts = staged(pairs.groupBy("words").agg(F.sum("trained").alias("n")).where("n > 0"), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    least = max(1.0, least_share * total)
-    heads = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "words").collect()  # 1 / least_share at most
-    place = {r["words"]: i for i, r in enumerate(heads)}
-    known, longer = {(i,) for i in place.values()}, []
-    for length in range(2, ORDER + 1):
-        longer.append(_frequent(chunks, place, known, length, least))
-        known = set(longer[-1])
     mass = total + distinct + 1
-    automaton = Automaton(mass, [r["n"] for r in heads], longer)
-    end = place.get(END, -1)
-    shared = docs.sparkSession.sparkContext.broadcast((place, automaton))
+    tokens = chunks.agg(F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()[0]
+    buckets = tokens // TASK_SEQUENCES + 1
+    coded = chunks.select("chunk", "words", "codes", "lengths", "held")
+    wanted, longer = chunks.select("chunk", "keys", "held", "lengths", "codes", "words"), coded
+    for length in range(ORDER, 0, -1):
+        found = _counted(longer, length, least_count, buckets)
+        longer = coded.join(found, "chunk", "left")
+        wanted = wanted.join(found, "chunk", "left")
 
     own = pairs.join(counts, "words", "left").groupBy("chunk").agg(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"))).alias("counts"))
     kind = docs.schema[key].dataType.simpleString()
     names = ("key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, model = shared.value
         for batch in batches:
             for row in range(len(batch)):
                 pair = batch["counts"][row].values
@@ -214,18 +291,19 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text", least_share
                 seen[pair.field("at").to_numpy()] = pair.field("n").to_numpy()
                 codes = batch["codes"][row].values.to_numpy()
                 lengths = batch["lengths"][row].values.to_numpy()
-                to = np.array([places.get(w, -1) for w in batch["words"][row].values.to_pylist()], np.int64)
+                found = [_found(batch, row, k) for k in range(1, ORDER + 1)]
+                model = _automaton(_chunk(batch, row), mass, seen, found)
                 alone = np.log10((seen + 1) / mass)
                 first = np.concatenate([[0], np.cumsum(lengths)])
-                words, base = to[codes].tolist(), alone[codes]
+                words, base = codes.tolist(), alone[codes]
                 listed = base.tolist()
-                scores = [model.score(words[a:b], listed[a:b], end) for a, b in zip(first[:-1], first[1:])]
+                scores = [model.score(words[a:b], listed[a:b], len(seen) - 1) for a, b in zip(first[:-1], first[1:])]
                 known_words = np.add.reduceat((seen > 0)[codes].astype(np.int64), first[:-1])
                 columns = [batch["keys"][row].values, batch["held"][row].values, pa.array(lengths, pa.int64()), pa.array(known_words)]
                 columns += [pa.array(np.full(len(lengths), total, np.int64)), pa.array(np.add.reduceat(base, first[:-1])), pa.array(scores, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, list(names))
 
-    wanted = chunks.select("chunk", "keys", "held", "lengths", "codes", "words").join(own, "chunk").drop("chunk")
+    wanted = wanted.join(own, "chunk").drop("chunk")
     schema = f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return wanted.mapInArrow(score, schema).withColumnRenamed("key", key)
 

@@ -40,6 +40,27 @@ def test_language_model_counts_every_training_word(docs, rows):
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == sorted(want)
 
 
+def test_language_model_keeps_every_sequence_that_recurs(spark):
+    texts = {i: prose(i, 8000) for i in range(40)} | {40: [], 41: ["new", *prose(1, 50)]}
+    table = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id long, text string").repartition(5)
+    counts = [Counter(), Counter(), Counter()]
+    for key, words in texts.items():
+        if not language_model.held_out(str(key)):
+            line = ["\n", *words, "\n"]
+            counts[0].update(line[1:])
+            for n in (2, 3):
+                counts[n - 1].update(zip(*[line[i:] for i in range(n)]))
+    place = {w: i for i, w in enumerate(counts[0])}
+    longer = [{tuple(place[w] for w in g): c for g, c in level.items() if c > 1} for level in counts[1:]]
+    total = sum(counts[0].values()) + len(place) + 1
+    model = language_model.Automaton(total, list(counts[0].values()), longer)
+    got = {r.doc_id: r.score for r in language_model.scored(table).collect()}
+    for key, words in texts.items():
+        line = [*words, "\n"]
+        alone = [math.log10((counts[0][w] + 1) / total) for w in line]
+        assert got[key] == pytest.approx(model.score([place.get(w, -1) for w in line], alone, place["\n"]))
+
+
 def test_automaton_probabilities_add_up_to_one():
     singles = [50, 30, 20]  # words 0, 1 and 2; nothing else was seen
     total = sum(singles) + len(singles) + 1
