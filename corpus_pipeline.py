@@ -34,8 +34,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until every source has its share."""
-    mixed = mixture.mixed_sources(docs).where("mix.copies > 0")
+    """Repeats or leaves out documents until every source has its share; texts like their language come first more often."""
+    mixed = mixture.mixed_sources(quality.judged(docs), quality=quality.sampling_weight()).drop("quality").where("mix.copies > 0")
     return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).drop("mix")
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roster_engine.llm.quality import judged, sampling_weight
 from roster_engine.llm.staging import staged
 from roster_engine.llm.words import Words, over_texts, packed
 
@@ -49,16 +50,16 @@ def mixed_sources(
     text: str = "text",
     source: str = "source",
     key: str = "doc_id",
-    quality: Column | None = None,
+    quality: Column | str | None = None,
     seed: int = 17,
     keep_text: bool = True,
     **mix,
 ) -> DataFrame:
     """Adds a struct ``mix`` to every row: size, source_size, target and copies (how often the mix has the row).
 
-    ``quality`` is a positive weight for sampling; a null or other value counts
-    as 1.  Draws depend on the key, the text's length and the seed alone, so
-    reruns agree, and repeated rows share a draw but are counted one by one.
+    ``quality`` is a positive weight for sampling, a column of ``docs`` or made of
+    them; a null or other value counts as 1.  Draws depend on the key, the
+    text's length, the weight and the seed alone, so reruns agree, and repeated rows share a draw but are counted one by one.
     Null and empty texts have no words and cost nothing.  Null sources are one
     source.  An empty table gives an empty table.
     """
@@ -66,10 +67,12 @@ def mixed_sources(
     def work(part: pa.RecordBatch) -> dict:
         return {"row": part["row"], "source": part["source"], "draw": part["draw"], "size": Words(part["text"]).count}
 
-    at, row, restored = packed(docs, text, keep_text)
+    given = F.lit(1.0) if quality is None else F.col(quality) if isinstance(quality, str) else quality
+    at, row, restored = packed(docs.select("*", given.cast("double").alias("sampling weight")), text, keep_text)
+    restored, given = restored[:-1], F.col(at.columns[-1])
     column = {n: F.col(f"c{docs.columns.index(n)}") for n in (text, source, key)}
     uniform = (F.pmod(F.xxhash64(column[key], F.length(column[text]), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weight = F.lit(1.0) if quality is None else F.coalesce(F.when(quality > 0, quality), F.lit(1.0))
+    weight = F.coalesce(F.when((given > 0) & ~F.isnan(given), given), F.lit(1.0))
     # exp(-key) of the exponential key -ln(u) / weight lies between 0 and 1; the largest come first
     rows = at.select(row, column[text].alias("text"), column[source].alias("source"), (1 - F.pow(uniform, 1 / weight)).alias("draw"))
     kind = rows.schema["row"].dataType.simpleString()
@@ -96,6 +99,6 @@ def mixed_sources(
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
     taken = (F.col("mix.size") * F.col("mix.copies")).alias("taken")
-    return mixed_sources(docs, keep_text=False).select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)
+    return mixed_sources(judged(docs), quality=sampling_weight(), keep_text=False).select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roster_engine.llm.words import LINES, LOWER, Words, covered, mixed, over_texts, packed, per_text, pick, runs_hash
@@ -171,6 +171,11 @@ def judged(
     return out.select(*restored, F.struct(*names).alias("quality"))
 
 
+def sampling_weight() -> Column:
+    """How much a text is like its language, above 0 and up to 1, from the distances that :func:`judged` adds."""
+    return F.greatest((1 - F.col("quality.char_distance")) * (1 - F.col("quality.word_distance")), F.lit(0.001))
+
+
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """Every document's quality counts and whether it is kept."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions
 
 from roster_engine.llm import contamination, dialogue, language_model, licenses, mixture, passages, quality, secrets, similarity, tokens
 from tests.llm.rows import corpus, empty, prose
@@ -176,6 +177,27 @@ def test_mix_reaches_its_targets(spark):
     assert got.groupby("source", dropna=False).target.first().sum() == pytest.approx(1.5 * got["size"].sum())
 
 
+def test_mix_takes_heavier_documents_more_often(spark):
+    table = spark.createDataFrame([(i, "one two", "s", 1.0 + 4 * (i % 2)) for i in range(4000)], "doc_id long, text string, source string, worth double")
+    for worth in ("worth", functions.col("worth") * 2):
+        got = mixture.mixed_sources(table, quality=worth, share=0.5)
+        assert got.columns == [*table.columns, "mix"]
+        taken = {r.worth: r.n for r in got.groupBy("worth").agg(functions.sum("mix.copies").alias("n")).collect()}
+        assert taken[1.0] + taken[5.0] == 2000 and taken[5.0] > 2 * taken[1.0]
+
+
+def test_source_mix_weighs_documents_by_their_texts(spark, tmp_path):
+    # Made-up texts: every fourth one is digits and marks, unlike the rest.
+    texts = [" ".join(prose(i, 40)) if i % 4 else "## 12 %% 34 " * 10 for i in range(2000)]
+    table = spark.createDataFrame([(i, t, "s", "en") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    weights = quality.judged(table).select("doc_id", quality.sampling_weight().alias("w")).collect()
+    assert max(r.w for r in weights if r.doc_id % 4 == 0) < min(r.w for r in weights if r.doc_id % 4)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.taken / r["size"] for r in mixture.document_mix(spark, str(tmp_path)).collect()}
+    odd, usual = [n for k, n in got.items() if k % 4 == 0], [n for k, n in got.items() if k % 4]
+    assert sum(usual) / len(usual) > sum(odd) / len(odd) + 0.05
+
+
 def test_accepts_notices_with_optional_and_replaced_words():
     assert [x[2] for x in licenses.notices("under the terms of the mit license".split())[1]] == ["mit"]
     assert licenses.notices("under the terms of a mit license".split()) == ([], [])
