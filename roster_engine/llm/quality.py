@@ -4,7 +4,7 @@ A text is compared with references for its language: how often each class of
 character occurs, and how often each of some very common words does.  The
 measure is the Jensen-Shannon distance (0: the same, 1: nothing in common).
 Short texts have unreliable histograms, so each comparison has a least length
-below which it isn't made.
+below which it isn't made, and the limit for words is higher in short texts.
 
 References are sums over all rows.  Languages that hold less than a
 thousandth of all words share one reference made of the whole table, so there
@@ -31,6 +31,8 @@ COMMON_WORDS = (
 
 CLASSES = ("lower", "upper", "digit", "space", "sentence mark", "other mark", "beyond ASCII")
 LEAST_SHARE = 0.001
+#: Common words of a clean text of n words are rarely further from its language than this over the root of n.
+SHORT_DISTANCE = 2.6
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
 
 
@@ -132,14 +134,16 @@ def judged(
     most_char_distance: float = 0.29,
     most_word_distance: float = 0.27,
     least_chars: int = 300,
-    least_words: int = 150,
+    least_words: int = 60,
     keep_text: bool = True,
 ) -> DataFrame:
     """Adds a struct ``quality`` to every row: the counts, both distances and ``kept``.
 
     ``base_failed``: under ten words, or over a fifth of all words in five-word
     windows that the text has more than once.  ``kept``: not ``base_failed``,
-    and no distance that the text is long enough for is above its limit.
+    and no distance that the text is long enough for is above its limit.  For
+    words that is ``most_word_distance``, or more in texts so short that chance
+    alone takes them further.
 
     A null or empty text has no words and fails.  A null or rare language is
     compared with the reference of the whole table.  Rows are judged one by
@@ -156,7 +160,8 @@ def judged(
         by_char = distance(chars, wanted[:, : len(CLASSES)])
         by_word = distance(words, wanted[:, len(CLASSES) :])
         odd = (chars.sum(1) >= least_chars) & (by_char > most_char_distance)
-        odd |= (stats["n_words"] >= least_words) & (by_word > most_word_distance)
+        most = np.maximum(most_word_distance, SHORT_DISTANCE / np.sqrt(np.maximum(stats["n_words"], 1)))
+        odd |= (stats["n_words"] >= least_words) & (by_word > most)
         return stats | {"row": part["row"], "char_distance": by_char, "word_distance": by_word, "kept": ~stats["base_failed"] & ~odd}
 
     at, row, restored = packed(docs, text, keep_text)

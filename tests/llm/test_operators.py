@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -82,6 +83,20 @@ def test_quality_drops_clutter_and_repetition(spark):
     assert {r.doc_id for r in out.where("quality.kept").collect()} == set(range(20))
 
 
+def test_quality_drops_short_tables_and_keeps_short_prose(spark):
+    # Made-up texts in which a third of all words are common ones, and table rows without any.
+    def text(i, n, table=False):
+        draw = random.Random(i)
+        common = "the of and to in is that for it was on with as are by".split()
+        return " ".join("|" if table and k % 2 else draw.choice(common) if not table and draw.random() < 0.35 else f"x{draw.randrange(5000)}" for k in range(n))
+
+    rows = [(i, text(i, 600), "en") for i in range(200)]
+    rows += [(1000 + i, text(1000 + i, 70 + i), "en") for i in range(60)] + [(2000 + i, text(2000 + i, 90 + i, True), "en") for i in range(50)]
+    kept = {r.doc_id for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("quality.kept").collect()}
+    assert not [k for k in kept if k >= 2000]
+    assert len([k for k in kept if 1000 <= k < 2000]) >= 58
+
+
 def test_marks_benchmark_words(spark, docs):
     shared = prose(2, 60)[20:32]
     items = spark.createDataFrame([(1, " ".join(shared)), (2, "One"), (3, None), (4, ""), (None, "no key")], "item_id long, text string")
