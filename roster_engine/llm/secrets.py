@@ -29,7 +29,7 @@ STRONG = (
 )
 # What is reported only near one of the kinds named last.
 WEAK = (
-    ("key", re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), {"access"}),
+    ("key", re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), {"access"}),
     ("login", re.compile(r"""\b(?:user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{2,}""", re.A | re.I), {"assign"}),
     ("endpoint", re.compile(r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp)://[^\s"'<>]+""", re.A | re.I), {"assign", "access"}),
 )

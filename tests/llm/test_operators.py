@@ -137,6 +137,14 @@ def test_links_weak_parts_of_a_credential_only_near_strong_ones():
     assert secrets.strong_spans("token:token:abcdefghij") == []  # the first match takes the second name
 
 
+def test_links_keys_in_environment_files():
+    key = "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF3hI6kL9n"  # made up, as is the identifier
+    text = f"AWS_ACCESS_KEY_ID=AKIAMADEUPFORTESTS\nAWS_SECRET_ACCESS_KEY={key}\n"
+    assert secrets.linked_spans(text, secrets.strong_spans(text)) == [(text.index(key), text.index(key) + 40, "key")]
+    longer = text.replace(key, key + "=")
+    assert secrets.linked_spans(longer, secrets.strong_spans(longer)) == []
+
+
 def test_removes_repeated_passages(docs, rows):
     owner, want = {}, []
     for key, text in rows:
