@@ -21,10 +21,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near copies, and all without an id."""
-    groups = similarity.near_copies(docs)
-    copies = groups.where("component < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of every group of near copies: the one with the least id, or any if none has an id."""
+    # Ids may be missing or repeated, so rows are told apart by numbers, which are written to stay the same.
+    rows = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = similarity.near_copies(rows, key="row_number").select("row_number", "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_number"))
+    kept = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions
 
+import corpus_pipeline
 from roster_engine.llm import contamination, dialogue, language_model, licenses, mixture, passages, quality, secrets, similarity, tokens
 from tests.llm.rows import corpus, empty, prose
 
@@ -165,6 +166,14 @@ def test_groups_near_copies(docs, n, percent):
     assert got == {k: {2: 1, 3: 1, 8: 7}.get(k, k) for k in [*range(1, 14), None]}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(prose(i, 100)) for i in range(4))
+    rows = [(5, a), (5, a), (2, a), (7, b), (7, b), (None, c), (None, c), (2, d), (9, a), (None, d)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(2, a), (7, b), (None, c), (2, d)], key=str)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_signature_that_none_can_spare(percent):
     draw = np.random.default_rng(percent)
