@@ -23,13 +23,11 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# Wording of license notices and of the licenses' own first sentences.
+# Wording of license notices.
 TEMPLATES = (
     ("mit", "under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {12} to deal in the software without restriction"),
     ("apache-2", "under the [terms of the] apache [software] license [version] 2 [0]"),
     ("bsd", "under the [terms of the] [new] [revised] [simplified] [{1} clause] bsd [{1} clause] license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by-nc", "licensed under [a] [the] [creative commons] cc by nc [{1} 0]"),
     ("cc-by-nc", "creative commons attribution noncommercial [{1} 0] [international] [license]"),
     ("gpl-2", "gnu general public license [as published by the free software foundation] [either] version 2 [of the license]"),
@@ -37,6 +35,49 @@ TEMPLATES = (
     ("lgpl", "gnu lesser general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license [v] [version] 2 [0]"),
 )
+# First sentences of license texts.  They only count if nothing follows, since other conditions make another license.
+OPENINGS = (
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {12} to deal in the software without restriction"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+)
+_MIT = """
+including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the
+software and to permit persons to whom the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or
+substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties
+of merchantability fitness for a particular purpose and noninfringement in no event shall {12} be liable for any claim
+damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the
+software or the use or other dealings in the software
+"""
+_BSD = """
+[1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+disclaimer in the documentation and or other materials provided with the distribution
+"""
+_BSD_ADVERTISING = """
+[3] all advertising materials mentioning features or use of this software must display the following acknowledgement
+this product includes software developed by {20}
+"""
+_BSD_NAMES = """
+[3] [4] neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission
+"""
+_BSD_DISCLAIMER = """
+this software is provided by {12} as is and any express or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any
+direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute
+goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether
+in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software
+even if advised of the possibility of such damage
+"""
+# The whole mandatory wording of license texts.
+TEXTS = (
+    ("mit", OPENINGS[0][1] + _MIT),
+    ("bsd-2", OPENINGS[1][1] + _BSD + _BSD_DISCLAIMER),
+    ("bsd-3", OPENINGS[1][1] + _BSD + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("bsd-4", OPENINGS[1][1] + _BSD + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER),
+)
 
 
 class Automaton:
@@ -94,7 +135,8 @@ class Automaton:
         return best
 
 
-AUTOMATA = [Automaton(label, template) for label, template in TEMPLATES]
+AUTOMATA = [Automaton(label, template) for label, template in (*TEMPLATES, *TEXTS)]
+ALONE = [Automaton(label, template) for label, template in OPENINGS]
 # A text without any of these has no phrase and no template.
 _HINTS = re.compile(rb"license| cc +by |redistribution +and|permission +is|creative +commons")
 
@@ -110,11 +152,12 @@ def notices(words: list[str]) -> tuple[list[tuple[int, int, str]], list[tuple[in
             phrases.append((first, first + len(phrase.split()), label))
             at = line.find(f" {phrase} ", at + 1)
     accepted = []
-    for automaton in AUTOMATA:
+    for automaton in (*AUTOMATA, *ALONE):
         word, after = automaton.first
         for at, found in enumerate(words):
             if found == word and (after[0] in "[{" or words[at + 1 : at + 2] == [after]) and (end := automaton.end(words, at)):
-                accepted.append((at, end, automaton.label))
+                if automaton not in ALONE or end == len(words):
+                    accepted.append((at, end, automaton.label))
     return phrases, accepted
 
 

@@ -238,6 +238,18 @@ def test_accepts_notices_with_optional_and_replaced_words():
     assert not licenses.notices(wording.format("x " * 13).split())[1]
 
 
+def test_license_texts_need_their_whole_wording():
+    def labels(text):
+        return [x[2] for x in licenses.notices(text.split())[1]]
+
+    whole = {label: re.sub(r"[\[\]]", "", re.sub(r"\{\d+\}", "the example authors", text)) for label, text in licenses.TEXTS}
+    for label, text in whole.items():
+        assert labels(f"copyright 2020 {text} and more") == [label]
+    added = whole["mit"].replace("the software is provided", "the software shall be used for good not evil the software is provided")
+    assert labels(added) == []
+    assert labels(whole["bsd-2"].replace("must retain", "need not retain")) == []
+
+
 def test_odd_rows_and_empty_tables_pass_every_operator(spark, docs):
     items = spark.createDataFrame([], "item_id long, text string")
     for table, n in ((docs, docs.count()), (empty(spark), 0)):
