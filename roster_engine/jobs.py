@@ -401,9 +401,10 @@ def optimize_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four reports written as output_1..output_4 JSON documents; rows as written."""
     run = new_run_dir(spark, "export-reports")
-    return reporting.export_reports(
+    written = reporting.export_reports(
         read_rooms(spark, tables_dir), read_students(spark, tables_dir), "json", f"{run}/out", f"{run}/staged"
     )
+    return written.select("report", "position", "row")
 
 
 def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,9 +472,10 @@ def export_loaded_rooms_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run: tables, loads, layout, the four reports exported as JSON."""
     store = seeded_store(spark, tables_dir, "roster-run")
-    return pipeline.roster_run(
+    written = pipeline.roster_run(
         store, read_room_log(spark, tables_dir), read_student_log(spark, tables_dir), "json", f"{store.root}/out"
     )
+    return written.select("report", "position", "row")
 
 
 # --- Streams ---------------------------------------------------------------------------------

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roster_engine.functions import fields as fx
+from roster_engine.functions.json_text import field_source
 
 DELIVERY = ["file", "landed_at"]
 ELEMENT = ["file", "landed_at", "pos"]
@@ -49,7 +50,12 @@ FIELDS = {"student": STUDENT_FIELDS, "room": ROOM_FIELDS}
 
 
 def distinct_elements(log: DataFrame) -> DataFrame:
-    """One row per element; copies listed twice collapse (map-side)."""
+    """One row per element; copies listed twice collapse (map-side).
+
+    An element may give a key twice, and then the last one counts.  Spark's
+    parser refuses such elements unless the session allows them.
+    """
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return log.dropDuplicates(ELEMENT)
 
 
@@ -86,7 +92,7 @@ def parse_elements(log: DataFrame, kind: str) -> DataFrame:
     Columns: ``file, landed_at, pos, record, delivery_ok``; per field the raw
     ``<f>_json`` text and the typed value ``<f>`` (text fields uncut);
     ``<f>_cut`` for text fields with a length limit; ``violations`` (array of
-    ``rule, column, value`` for required/type/length, in rule order);
+    ``rule, column`` for required/type/length, in rule order);
     ``rule`` (the first rule broken, ``malformed`` for a refused delivery).
     """
     specs = FIELDS[kind]
@@ -121,9 +127,7 @@ def parse_elements(log: DataFrame, kind: str) -> DataFrame:
 
 
 def _violation(rule: str, column: str) -> Column:
-    return F.struct(
-        F.lit(rule).alias("rule"), F.lit(column).alias("column"), F.col(f"{column}_json").alias("value")
-    )
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"))
 
 
 def parsed_records(log: DataFrame, kind: str) -> DataFrame:
@@ -143,7 +147,7 @@ def all_violations(parsed: DataFrame) -> DataFrame:
     )
     per_field = (
         parsed.filter("delivery_ok")
-        .select(*ELEMENT, F.explode("violations").alias("x"))
-        .select(*ELEMENT, "x.rule", "x.column", "x.value")
+        .select(*ELEMENT, "record", F.explode("violations").alias("x"))
+        .select(*ELEMENT, "x.rule", "x.column", field_source(F.col("record"), F.col("x.column")).alias("value"))
     )
     return malformed.unionByName(per_field)

@@ -1,12 +1,10 @@
 """Export of results as JSON or XML documents, and of tables as JSON lines.
 
-A *document* (one JSON array, one XML tree) is one file, so its final write
-is a single task: rows are numbered in result order with a distributed
-numbering, framed with opening and closing lines, and written in position
-order through one partition.  That suits report-sized results.  Large tables
-go out as JSON lines across many files (``write_json_lines``).
-
-``out/output_1.json`` is a file, and an existing one is never overwritten.
+A *document* (one JSON array, one XML tree) is one file.  Its rows are numbered
+in result order with a distributed numbering, framed with opening and closing
+lines, and written by many tasks as part files in that order.  The part files
+then become one, which replaces the file that stood there before.  Large tables
+may also go out as JSON lines across many files (``write_json_lines``).
 """
 
 from __future__ import annotations
@@ -60,21 +58,38 @@ def _frame(spark: SparkSession, body: DataFrame, head: str, tail: str) -> DataFr
 
 
 def write_single_file(lines: DataFrame, order: list[str], path: str) -> None:
-    """Write ``line`` in ``order`` as the one file ``path``; raises if it exists.
+    """Write ``line`` in ``order`` as the one file ``path``, in place of any file there.
 
-    Spark writes folders, so the part file is moved out of one made for it.
+    Readers see the old file or the whole new one.  Stores that can join files
+    do so without moving them; for others the parts are copied one after another.
     """
     spark = lines.sparkSession
     folder = f"{path}.{uuid.uuid4().hex[:12]}"
-    lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(folder)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    made, target = hadoop.Path(folder), hadoop.Path(path)
-    fs = made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    exists = fs.exists(target)
-    moved = not exists and fs.rename(fs.globStatus(hadoop.Path(f"{folder}/part-*"))[0].getPath(), target)
+    lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line").write.text(folder)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    made = hadoop.Path(folder)
+    fs = made.getFileSystem(conf)
+    parts = sorted((x.getPath() for x in fs.globStatus(hadoop.Path(f"{folder}/part-*"))), key=lambda x: (len(x.getName()), x.getName()))
+    whole = parts[0]
+    if len(parts) > 1 and fs.hasPathCapability(made, "fs.capability.paths.concat"):
+        rest = spark.sparkContext._gateway.new_array(hadoop.Path, len(parts) - 1)
+        for i, part in enumerate(parts[1:]):
+            rest[i] = part
+        fs.concat(whole, rest)
+    elif len(parts) > 1:
+        whole = hadoop.Path(f"{folder}/whole")
+        target = fs.create(whole)
+        for part in parts:
+            source = fs.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20, False)
+            source.close()
+        target.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(whole), fs.makeQualified(hadoop.Path(path)), options)
     fs.delete(made, True)
-    if not moved:
-        raise FileExistsError(path) if exists else OSError(f"could not write {path}")
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:

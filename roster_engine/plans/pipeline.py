@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roster_engine.functions.ages import DEFAULT_AS_OF
 from roster_engine.plans import layout, load, reporting
 from roster_engine.plans.store import RosterStore
+from roster_engine.sources.landing import read_json_array_files
 
 
 def roster_run(store: RosterStore, room_log: DataFrame, student_log: DataFrame, fmt: str, out_dir: str,
@@ -25,6 +26,18 @@ def roster_run(store: RosterStore, room_log: DataFrame, student_log: DataFrame,
     return reporting.export_reports(store.table("room"), students, fmt, out_dir, f"{store.root}/report_staging", as_of)
 
 
+def run_from_files(store: RosterStore, rooms_path: str, students_path: str, fmt: str, out_dir: str, as_of=DEFAULT_AS_OF,
+                   file: Column | None = None, landed_at: Column | None = None) -> DataFrame:
+    """The whole run from folders of room and student JSON array files.
+
+    Files load in order of landing time, then name; ``file`` and ``landed_at``
+    may tell these, as in ``read_json_array_files``.  New files may join the
+    folders between runs, and a run without new files changes nothing.
+    """
+    rooms, students = (read_json_array_files(store.spark, path, file, landed_at) for path in (rooms_path, students_path))
+    return roster_run(store, rooms, students, fmt, out_dir, as_of)
+
+
 def split_statements(script: str) -> list[str]:
     """Split a SQL script on ``;`` outside quotes and comments; blanks are dropped."""
     out, buf, i, quote = [], [], 0, None

@@ -27,9 +27,10 @@ def stage_reports(batch, staging_path: str, row_tag: str = "row") -> DataFrame:
     parts = []
     for n, df, order in batch:
         rows = export.positioned(df, order)
+        measure = F.col(df.columns[2]) if len(df.columns) > 2 else F.lit(None)
         parts.append(
             rows.select(
-                F.lit(n).alias("report"), "position",
+                F.lit(n).alias("report"), "position", "id", "name", measure.cast("decimal(12,2)").alias("measure"),
                 export.json_row(df).alias("row"), export.xml_row(df, row_tag).alias("xml"),
             )
         )
@@ -43,7 +44,11 @@ def stage_reports(batch, staging_path: str, row_tag: str = "row") -> DataFrame:
 def export_reports(
     rooms: DataFrame, students: DataFrame, fmt: str, out_dir: str, staging_path: str, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write report N to ``out_dir/output_N.<fmt>``; returns ``report, position, row``."""
+    """Write report N to ``out_dir/output_N.<fmt>``, in place of an earlier one.
+
+    Returns ``report, position, id, name, measure`` (the report's number, if it
+    has one) and ``row`` (the row as JSON).
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; expected 'json' or 'xml'")
     staged = stage_reports(report_batch(rooms, students, as_of), staging_path)
@@ -54,7 +59,7 @@ def export_reports(
             export.write_json_document(rows.select("position", F.col("row").alias("json")), target)
         else:
             export.write_xml_document(rows.select("position", "xml"), target)
-    return staged.select(F.col("report").cast("int").alias("report"), "position", "row")
+    return staged.select(F.col("report").cast("int").alias("report"), "position", "id", "name", "measure", "row")
 
 
 def export_xml_combined(rooms: DataFrame, students: DataFrame, path: str, staging_path: str, as_of=DEFAULT_AS_OF):

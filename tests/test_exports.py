@@ -59,6 +59,19 @@ def test_empty_result_keeps_shell(spark):
     assert root.tag == "data" and len(root) == 0
 
 
+def test_a_document_written_by_many_tasks_replaces_the_last_one(spark, tmp_path):
+    out = tmp_path / "doc.json"
+    out.write_text("old", encoding="utf-8")
+    rows = spark.range(5000).repartition(7).selectExpr("id", "repeat('x', 50) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.export_result(rows, [F.desc("id")], "json", str(out))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["id"] for r in json.loads(out.read_text())] == list(range(4999, -1, -1))
+    assert [x.name for x in tmp_path.iterdir() if not x.name.startswith(".")] == ["doc.json"]
+
+
 def test_export_reports_files_match_returned_rows(spark, sf0001):
     base = tempfile.mkdtemp(prefix="reports-", dir="/tmp")
     rooms, students = read_rooms(spark, sf0001), read_students(spark, sf0001)
