@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roster_engine.operators import ages as age_ops
 from roster_engine.operators import reports
 from roster_engine.operators import arrival, audits, deliveries, elements, ordering, sketches
-from roster_engine.plans import export, layout, pipeline, reporting
+from roster_engine.plans import export, layout, pipeline, reporting, scripts
 from roster_engine.streaming import landing as landing_stream
 from roster_engine.plans import load as loading
 from roster_engine.plans.store import RosterStore
@@ -478,6 +478,27 @@ def roster_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select("report", "position", "row")
 
 
+# --- Scripts --------------------------------------------------------------------------------
+
+def run_report_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The room reports as a script of queries gives them, one row per cell."""
+    return scripts.run_report_script(read_rooms(spark, tables_dir), read_students(spark, tables_dir))
+
+
+def run_setup_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting table that a setup script creates and fills in a database of its own; the script runs twice."""
+    run = new_run_dir(spark, "setup-script")
+    database, current = "roster_" + run.rsplit("-", 1)[-1], spark.catalog.currentDatabase()
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}'")
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        for _ in range(2):
+            scripts.run_setup_script(read_rooms(spark, tables_dir), read_students(spark, tables_dir))
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    return spark.table(f"{database}.student_room")
+
+
 # --- Streams ---------------------------------------------------------------------------------
 
 def stream_room_files(spark: SparkSession, tables_dir: str) -> DataFrame:

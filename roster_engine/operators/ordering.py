@@ -30,8 +30,12 @@ def _written(df: DataFrame) -> DataFrame:
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1-based position of each row in ``order`` (which must be total)."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = _written(ranged.withColumn("_mid", F.monotonically_increasing_id()))
+    return number_as_sorted(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name)
+
+
+def number_as_sorted(df: DataFrame, name: str = "position") -> DataFrame:
+    """Adds ``name``: 1-based position of each row in the order that ``df`` was sorted in."""
+    tagged = _written(df.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     )

@@ -1,8 +1,8 @@
-"""The whole roster run, and running SQL scripts statement by statement."""
+"""The whole roster run, from landing logs or from files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from roster_engine.functions.ages import DEFAULT_AS_OF
 from roster_engine.plans import layout, load, reporting
@@ -36,45 +36,3 @@ def run_from_files(store: RosterStore, rooms_path: str, students_path: str, fmt:
     """
     rooms, students = (read_json_array_files(store.spark, path, file, landed_at) for path in (rooms_path, students_path))
     return roster_run(store, rooms, students, fmt, out_dir, as_of)
-
-
-def split_statements(script: str) -> list[str]:
-    """Split a SQL script on ``;`` outside quotes and comments; blanks are dropped."""
-    out, buf, i, quote = [], [], 0, None
-    while i < len(script):
-        ch = script[i]
-        if quote:
-            buf.append(ch)
-            if ch == quote:
-                quote = None
-        elif ch in ("'", '"', "`"):
-            quote = ch
-            buf.append(ch)
-        elif script.startswith("--", i):
-            j = script.find("\n", i)
-            i = len(script) if j < 0 else j
-            continue
-        elif script.startswith("/*", i):
-            j = script.find("*/", i + 2)
-            i = len(script) if j < 0 else j + 2
-            buf.append(" ")
-            continue
-        elif ch == ";":
-            out.append("".join(buf))
-            buf = []
-        else:
-            buf.append(ch)
-        i += 1
-    out.append("".join(buf))
-    return [s.strip() for s in out if s.strip()]
-
-
-def run_report_script(spark: SparkSession, script: str) -> list[DataFrame]:
-    """One result DataFrame per statement, in order; the first error propagates."""
-    return [spark.sql(statement) for statement in split_statements(script)]
-
-
-def run_setup_script(spark: SparkSession, script: str) -> None:
-    """Run each statement for its effect on tables; errors propagate."""
-    for statement in split_statements(script):
-        spark.sql(statement)

@@ -9,7 +9,7 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
-from roster_engine.plans import export, pipeline, reporting
+from roster_engine.plans import export, reporting
 from roster_engine.sources.tables import read_rooms, read_students
 
 
@@ -88,13 +88,3 @@ def test_unknown_format_is_rejected(spark, sf0001):
 
     with pytest.raises(ValueError):
         reporting.export_reports(read_rooms(spark, sf0001), read_students(spark, sf0001), "csv", "/tmp/x", "/tmp/y")
-
-
-def test_split_statements_ignores_quoted_semicolons():
-    script = "SELECT 'a;b' AS x; -- note; here\n\n SELECT 2;;"
-    assert pipeline.split_statements(script) == ["SELECT 'a;b' AS x", "SELECT 2"]
-
-
-def test_run_report_script(spark):
-    results = pipeline.run_report_script(spark, "SELECT 1 AS a; SELECT 'x;y' AS b")
-    assert [r.collect()[0][0] for r in results] == [1, "x;y"]
