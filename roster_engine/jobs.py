@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_engine.functions.fields import utc_day
 from roster_engine.operators import ages as age_ops
 from roster_engine.operators import reports
 from roster_engine.operators import arrival, audits, deliveries, elements, ordering, sketches
-from roster_engine.plans import export, layout, pipeline, reporting, scripts
+from roster_engine.plans import export, layout, pipeline, reporting, scripts, withdraw
 from roster_engine.streaming import landing as landing_stream
 from roster_engine.plans import load as loading
 from roster_engine.plans.store import RosterStore
@@ -194,6 +195,23 @@ def restart_load_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.table("student")
 
 
+def load_day_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students added by daily loads in which those of unknown rooms wait; this backfill takes a month of days at a time."""
+    store = seeded_store(spark, tables_dir, "load-days")
+    logs = read_room_log(spark, tables_dir), read_student_log(spark, tables_dir)
+    month_end = F.last_day(utc_day(F.col("landed_at"))).alias("day")
+    for row in logs[0].select(month_end).union(logs[1].select(month_end)).distinct().orderBy("day").collect():
+        loading.load_days(store, *logs, through=row.day)
+    return loading.days_loaded(store)
+
+
+def withdraw_student_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students that change when the first file that added any is taken back."""
+    store = loaded_store(spark, tables_dir, "withdraw")
+    first = store.outcomes("student").filter("outcome = 'loaded'").agg(F.min(F.struct("landed_at", "file")).alias("first")).first().first
+    return withdraw.withdraw_student_files(store, read_student_log(spark, tables_dir), [first.file] if first else [])
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming students a load would add: first valid arrival, new id, known room."""
     store = loaded_store(spark, tables_dir, "insert-if-absent", students=False)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roster_engine.functions.fields import utc_day
 from roster_engine.operators.elements import ELEMENT
 
 ORDER = ["landed_at", "file", "pos"]
@@ -113,6 +114,35 @@ def resolve_students(parsed: DataFrame, stored_ids: DataFrame, known_rooms: Data
     return _rejected_by_rules(parsed).unionByName(loaded).unionByName(fk_rows)
 
 
+def resolve_waiting(parsed: DataFrame, waiting: DataFrame, stored_ids: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Outcomes of student elements if those of an unknown room wait for it.
+
+    ``waiting`` has elements held back by earlier batches, with the columns of
+    the outcomes.  ``rooms`` has ``id`` and ``since``, the day its room was
+    loaded, NULL if it was there before.  An element counts from the day when
+    both it and its room are there.  Of an id's elements, the earliest by that day
+    and then by arrival loads, so a batch may span many days.  New elements
+    of rooms still unknown get the outcome ``waiting``.
+    """
+    values = [*ORDER, "record", "birthday", "id", "name", "room", "sex"]
+    valid = _valid(parsed).withColumns({"name": F.col("name_cut"), "sex": F.col("sex_cut")}).select(*values, F.lit(True).alias("fresh"))
+    offered = valid.unionByName(waiting.select(*values, F.lit(False).alias("fresh")))
+    known = rooms.select(F.col("id").alias("known_room"), "since")
+    new = offered.join(stored_ids.select(F.col("id").alias("stored_id")), F.col("id") == F.col("stored_id"), "left_anti")
+    flagged = new.join(known, new.room == known.known_room, "left")
+    day = F.greatest(utc_day(F.col("landed_at")), F.col("since")).alias("day")
+    winner = F.min(F.struct(day, *ORDER, "birthday", "name", "room", "sex")).alias("w")
+    won = flagged.filter("known_room IS NOT NULL").groupBy("id").agg(winner)
+    loaded = won.select(
+        "w.file", "w.landed_at", "w.pos", F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("rule"),
+        F.lit(None).cast("string").alias("record"), "w.birthday", "id", "w.name", "w.room", "w.sex",
+    )
+    held = flagged.filter("known_room IS NULL AND fresh").select(
+        *ELEMENT, F.lit("waiting").alias("outcome"), F.lit(None).cast("string").alias("rule"), "record", "birthday", "id", "name", "room", "sex",
+    )
+    return _rejected_by_rules(parsed).unionByName(loaded).unionByName(held)
+
+
 def first_valid_per_id(parsed: DataFrame) -> DataFrame:
     """Per id, the earliest valid student element (stored rows and rooms ignored)."""
     valid = _valid(parsed)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roster_engine.functions.fields import utc_day
-from roster_engine.operators.arrival import resolve_rooms, resolve_students
+from roster_engine.operators.arrival import resolve_rooms, resolve_students, resolve_waiting
 from roster_engine.operators.elements import DELIVERY, parse_elements
 from roster_engine.plans.store import SCHEMAS, RosterStore
 
@@ -60,21 +60,23 @@ def parse_once(log: DataFrame, kind: str) -> DataFrame:
     return parse_elements(log, kind).drop("v").checkpoint(eager=True)
 
 
-def classify(store: RosterStore, kind: str, log: DataFrame) -> DataFrame:
+def classify(store: RosterStore, kind: str, log: DataFrame, hold: bool = False) -> DataFrame:
     """Outcomes of the log's elements against the store as it stands now."""
     parsed = parse_once(log, kind)
     stored_ids = store.table(kind).select("id")
     if kind == "room":
         return resolve_rooms(parsed, stored_ids)
+    if hold:
+        return resolve_waiting(parsed, store.waiting(), stored_ids, store.room_days())
     return resolve_students(parsed, stored_ids, store.table("room").select("id"))
 
 
-def _run_batch(store, kind, log, batch, deliveries, states, validate) -> None:
+def _run_batch(store, kind, log, batch, deliveries, states, validate, hold=False) -> None:
     if "intent" not in states:
         store.record(kind, batch, "intent", deliveries)
     if "staged" not in states:
         members = log.join(deliveries, DELIVERY, "left_semi")
-        outcomes = classify(store, kind, members).select(*OUTCOME_SCHEMA.fieldNames())
+        outcomes = classify(store, kind, members, hold).select(*OUTCOME_SCHEMA.fieldNames())
         outcomes.write.mode("overwrite").parquet(store.batch_path(kind, batch))
         store.record(kind, batch, "staged")
     staged = store.spark.read.schema(OUTCOME_SCHEMA).parquet(store.batch_path(kind, batch))
@@ -106,6 +108,11 @@ def _reject_any(staged: DataFrame) -> None:
         raise LoadRejected(f"rule {r.rule} broken by element {r.pos} of {r.file}; nothing was written")
 
 
+def _any_awake(store: RosterStore) -> bool:
+    rooms = store.table("room").select(F.col("id").alias("room"))
+    return not store.waiting().join(rooms, "room", "left_semi").isEmpty()
+
+
 def load(
     store: RosterStore,
     kind: str,
@@ -114,6 +121,7 @@ def load(
     stop_after: int | None = None,
     strict: bool = False,
     batch_prefix: str | None = None,
+    hold: bool = False,
 ) -> int:
     """Apply every delivery of ``log`` not yet taken; return the number of batches run.
 
@@ -122,7 +130,10 @@ def load(
     in order, so that a long backfill commits progressively.  ``stop_after``
     stops (raising ``LoadStopped``) once that many batches are done.
     ``strict`` validates each staged batch and raises ``LoadRejected``
-    before anything is appended if any element is rejected.
+    before anything is appended if any element is rejected.  ``hold`` keeps
+    students of unknown rooms waiting instead of rejecting them, and loads
+    those whose room has come since; the store's other student loads should do
+    the same.
     """
     store.ensure_tables()
     validate = _reject_any if strict else None
@@ -133,7 +144,7 @@ def load(
         nonlocal done
         if stop_after is not None and done >= stop_after:
             raise LoadStopped(f"stopped after {done} batches")
-        _run_batch(store, kind, log, batch, deliveries, states, validate)
+        _run_batch(store, kind, log, batch, deliveries, states, validate, hold)
         done += 1
 
     # Resume batches a previous run left unfinished.
@@ -143,8 +154,9 @@ def load(
         step(batch, deliveries, states)
 
     pending = log.select(*DELIVERY).distinct().join(store.taken_deliveries(kind), DELIVERY, "left_anti")
+    pending = pending.join(store.withdrawn(kind), "file", "left_anti")
     if batches == "all":
-        if not pending.isEmpty():
+        if not pending.isEmpty() or (hold and _any_awake(store)):
             step(f"{prefix}-all", pending, set())
     elif batches == "day":
         days = [r.day for r in pending.select(utc_day(F.col("landed_at")).alias("day")).distinct().orderBy("day").collect()]
@@ -168,6 +180,29 @@ def load_students(store: RosterStore, student_log: DataFrame, **options) -> Data
     return store.table("student")
 
 
+def load_days(store: RosterStore, room_log: DataFrame, student_log: DataFrame, through=None) -> None:
+    """Load all deliveries that landed up to the UTC day ``through`` and were not taken yet, rooms first.
+
+    Students whose room is unknown wait, and a later call loads them once it is
+    there.  Calls may come daily or, as in a backfill, after many days at once:
+    the result is the same.  Repeating a call adds nothing.
+    """
+    def landed(log: DataFrame) -> DataFrame:
+        return log if through is None else log.filter(utc_day(F.col("landed_at")) <= F.lit(through))
+
+    load(store, "room", landed(room_log))
+    load(store, "student", landed(student_log), hold=True)
+
+
+def days_loaded(store: RosterStore) -> DataFrame:
+    """Every student that ``load_days`` added, with ``landed_day`` and ``loaded_day``, which is later if it waited."""
+    loaded = store.outcomes("student").filter(F.col("outcome") == "loaded").withColumn("landed_day", utc_day(F.col("landed_at")))
+    rooms = store.room_days().select(F.col("id").alias("room"), "since")
+    return loaded.join(rooms, "room").select(
+        "id", "birthday", "name", "room", "sex", "landed_day", F.greatest("landed_day", "since").alias("loaded_day")
+    )
+
+
 def load_students_strict(store: RosterStore, student_log: DataFrame) -> DataFrame:
     """All-or-nothing student load: raises ``LoadRejected`` and writes nothing if
     any element breaks a rule."""
@@ -192,6 +227,7 @@ def apply_batch(store: RosterStore, kind: str, rows: DataFrame, batch: str) -> b
         deliveries = led.filter((F.col("batch") == batch) & (F.col("state") == "intent")).select(*DELIVERY)
     else:
         deliveries = rows.select(*DELIVERY).distinct().join(store.taken_deliveries(kind), DELIVERY, "left_anti")
+        deliveries = deliveries.join(store.withdrawn(kind), "file", "left_anti")
         if deliveries.isEmpty():
             return False
     _run_batch(store, kind, rows, batch, deliveries, states, None)

@@ -4,8 +4,10 @@ Layout under one root folder (a shared, durable location)::
 
     room/                       stored rooms (Parquet)
     student/                    stored students (Parquet)
+    student.v<n>-<id>/          the whole table after a withdrawal; the latest complete one counts
     staging/<kind>/batch=<key>/ classified elements of one load batch
     ledger/<kind>/              one row per batch step: intent, staged, done, aborted
+    withdrawn/<kind>/           files taken back; loads skip them
 
 Stored tables are plain Parquet folders that loads only ever append to.
 The store can also register them as catalog tables (``create_tables``).
@@ -13,12 +15,15 @@ The store can also register them as catalog tables (``create_tables``).
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roster_engine.functions.fields import utc_day
 from roster_engine.sources.tables import ROOM_SCHEMA, STUDENT_SCHEMA, read_table
 
 SCHEMAS = {"room": ROOM_SCHEMA, "student": STUDENT_SCHEMA}
@@ -41,6 +46,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _version(path: str) -> int:
+    found = re.search(r"\.v(\d+)-\w+$", path)
+    return int(found[1]) if found else 1
+
+
 @dataclass
 class RosterStore:
     """``base``: a tables folder whose rows the store starts from; it is only read, never copied or changed."""
@@ -51,7 +61,16 @@ class RosterStore:
 
     # --- paths ---------------------------------------------------------------
     def table_path(self, kind: str) -> str:
-        return f"{self.root}/{kind}"
+        """The folder that loads append to: the table's latest version."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.root}/{kind}.v*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        names = [x.getPath().getParent().getName() for x in found or []]
+        return f"{self.root}/{max(names, key=_version, default=kind)}"
+
+    def next_table_path(self, kind: str) -> str:
+        """A folder for the table's next version, which counts once a write to it is complete."""
+        return f"{self.root}/{kind}.v{_version(self.table_path(kind)) + 1}-{uuid.uuid4().hex[:8]}"
 
     def staging_path(self, kind: str) -> str:
         return f"{self.root}/staging/{kind}"
@@ -78,12 +97,27 @@ class RosterStore:
 
     def table(self, kind: str) -> DataFrame:
         """The stored table, listed afresh on every call."""
-        own = self.spark.read.schema(SCHEMAS[kind]).parquet(self.table_path(kind))
+        own = self.own_rows(kind)
         if self.base is None:
             return own
         given = read_table(self.spark, self.base, kind).select(*SCHEMAS[kind].fieldNames())
         return given.unionByName(own)
 
+    def own_rows(self, kind: str) -> DataFrame:
+        """The stored rows but those of ``base``."""
+        return self.spark.read.schema(SCHEMAS[kind]).parquet(self.table_path(kind))
+
+    # --- withdrawn files --------------------------------------------------------
+    def withdrawn(self, kind: str) -> DataFrame:
+        """``file``: the files taken back."""
+        path = f"{self.root}/withdrawn/{kind}"
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], "file string")
+        return self.spark.read.schema("file string").parquet(path)
+
+    def record_withdrawn(self, kind: str, files: DataFrame) -> None:
+        files.join(self.withdrawn(kind), "file", "left_anti").write.mode("append").parquet(f"{self.root}/withdrawn/{kind}")
+
     # --- ledger --------------------------------------------------------------
     def ledger(self, kind: str) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path(kind))
@@ -130,7 +164,7 @@ class RosterStore:
 
     # --- staged outcomes ---------------------------------------------------------
     def outcomes(self, kind: str) -> DataFrame:
-        """Classified elements of every staged batch that was not aborted."""
+        """Classified elements of every staged batch that was not aborted, but for those of withdrawn files."""
         from roster_engine.plans.load import OUTCOME_SCHEMA
 
         schema = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("batch", T.StringType())])
@@ -143,7 +177,18 @@ class RosterStore:
         good = led.filter(F.col("state") == "staged").select("batch").join(
             led.filter(F.col("state") == "aborted").select("batch"), "batch", "left_anti"
         ).distinct()
-        return staged.join(good, "batch", "left_semi")
+        return staged.join(good, "batch", "left_semi").join(self.withdrawn(kind), "file", "left_anti").select(schema.fieldNames())
+
+    def waiting(self) -> DataFrame:
+        """Outcomes of the student elements that wait for their room and whose id is not stored."""
+        held = self.outcomes("student").filter(F.col("outcome") == "waiting")
+        stored = self.table("student").select("id").join(held.select("id"), "id", "left_semi")
+        return held.join(stored, "id", "left_anti")
+
+    def room_days(self) -> DataFrame:
+        """``id, since``: every stored room and the day when the load of its delivery added it, NULL if it was there before."""
+        loaded = self.outcomes("room").filter(F.col("outcome") == "loaded").select("id", utc_day(F.col("landed_at")).alias("since"))
+        return self.table("room").select("id").join(loaded, "id", "left")
 
     def quarantine(self, kind: str) -> DataFrame:
         """Every rejected element with the first rule it breaks."""
