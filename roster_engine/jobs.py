@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from roster_engine.functions.fields import utc_day
 from roster_engine.operators import ages as age_ops
 from roster_engine.operators import reports
-from roster_engine.operators import arrival, audits, deliveries, elements, ordering, sketches
-from roster_engine.plans import export, layout, pipeline, reporting, scripts, withdraw
+from roster_engine.operators import arrival, audits, deliveries, elements, ordering, people, sketches
+from roster_engine.plans import export, layout, pipeline, related, reporting, scripts, withdraw
 from roster_engine.streaming import landing as landing_stream
 from roster_engine.plans import load as loading
 from roster_engine.plans.store import RosterStore
 from roster_engine.session import new_run_dir
 from roster_engine.sources.tables import read_room_log, read_student_log
-from roster_engine.sources.tables import read_rooms, read_students, table_path
+from roster_engine.sources.tables import read_rooms, read_students, read_table, table_path
 
 
 # --- Reports on the stored tables -------------------------------------------
@@ -212,6 +212,24 @@ def withdraw_student_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return withdraw.withdraw_student_files(store, read_student_log(spark, tables_dir), [first.file] if first else [])
 
 
+def load_related_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What becomes of each region, nation, customer and order when they load into empty tables that refer to each other."""
+    store = related.RelatedStore(spark, new_run_dir(spark, "related"))
+    return store.load({t.name: read_table(spark, tables_dir, t.name) for t in related.SALES})
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each student's values that was stored or has landed."""
+    rooms = loaded_store(spark, tables_dir, "history", students=False).table("room")
+    parsed = loading.parse_once(read_student_log(spark, tables_dir), "student")
+    return people.student_history(parsed, read_students(spark, tables_dir), rooms)
+
+
+def students_under_several_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose birth date and name are stored under another id too."""
+    return people.students_under_several_ids(read_students(spark, tables_dir))
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming students a load would add: first valid arrival, new id, known room."""
     store = loaded_store(spark, tables_dir, "insert-if-absent", students=False)

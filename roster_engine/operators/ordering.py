@@ -16,17 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roster_engine.session import new_run_dir
+from roster_engine.session import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def _written(df: DataFrame) -> DataFrame:
-    path = new_run_dir(df.sparkSession, "ordered")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Adds ``name``: 1-based position of each row in ``order`` (which must be total)."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
@@ -35,7 +29,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "position"
 
 def number_as_sorted(df: DataFrame, name: str = "position") -> DataFrame:
     """Adds ``name``: 1-based position of each row in the order that ``df`` was sorted in."""
-    tagged = _written(df.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = written(df.withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     )
@@ -53,7 +47,7 @@ def number_as_sorted(df: DataFrame, name: str = "position") -> DataFrame:
 def running_total(df: DataFrame, order: list[Column | str], value: str, name: str, partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over all rows up to and including this one in ``order``."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = _written(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = written(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ordered")
     sizes = ranged.groupBy("_part").agg(F.sum(value).alias("_s"))
     offsets = sizes.select(
         "_part", (F.sum("_s").over(Window.orderBy("_part")) - F.col("_s")).alias("_offset")

@@ -39,7 +39,7 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -85,9 +85,9 @@ class RosterStore:
     def ensure_tables(self) -> None:
         """Create empty stored tables and ledgers where absent; never truncates."""
         for kind, schema in SCHEMAS.items():
-            if not _exists(self.spark, self.table_path(kind)):
+            if not path_exists(self.spark, self.table_path(kind)):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(self.table_path(kind))
-            if not _exists(self.spark, self.ledger_path(kind)):
+            if not path_exists(self.spark, self.ledger_path(kind)):
                 self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path(kind))
 
     def seed(self, kind: str, rows: DataFrame) -> None:
@@ -111,7 +111,7 @@ class RosterStore:
     def withdrawn(self, kind: str) -> DataFrame:
         """``file``: the files taken back."""
         path = f"{self.root}/withdrawn/{kind}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "file string")
         return self.spark.read.schema("file string").parquet(path)
 
@@ -168,7 +168,7 @@ class RosterStore:
         from roster_engine.plans.load import OUTCOME_SCHEMA
 
         schema = T.StructType(OUTCOME_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-        if not _exists(self.spark, self.staging_path(kind)):
+        if not path_exists(self.spark, self.staging_path(kind)):
             return self.spark.createDataFrame([], schema)
         staged = self.spark.read.schema(schema).option("basePath", self.staging_path(kind)).parquet(
             self.staging_path(kind)
