@@ -41,14 +41,25 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def optimize_layout(students: DataFrame, table: str, path: str) -> DataFrame:
-    """Rewrite students as a catalog table laid out for access by room, birthday and sex.
+def bucketed(df: DataFrame, table: str, path: str, *order: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite rows as a catalog table in buckets by the first column of ``order``, sorted by all of them.
 
-    Rows are dealt to files by ranges of room and birthday and sorted, so a
-    condition on either skips files and row groups.  A large room fills as many
-    files as it needs, and values stay as they are.  Returns the new table.
+    Aggregates by that column, and joins with a table of equally many buckets,
+    need no shuffle.  A bucket takes several files where one value has very many
+    rows, so no task writes them all.  Values stay as they are.
     """
-    order = ("room", "birthday", "sex")
-    rows = students.select("birthday", "id", "name", "room", "sex").repartitionByRange(*order).sortWithinPartitions(*order)
-    rows.write.mode("overwrite").option("path", path).saveAsTable(table)
-    return students.sparkSession.table(table).select("birthday", "id", "name", "room", "sex")
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.hint("rebalance", buckets, order[0])
+    rows.write.mode("overwrite").bucketBy(buckets, order[0]).sortBy(*order).option("path", path).saveAsTable(table)
+    return spark.table(table).select(*df.columns)
+
+
+def optimize_layout(students: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite students as a catalog table laid out for access by room, birthday and sex."""
+    return bucketed(students.select("birthday", "id", "name", "room", "sex"), table, path, "room", "birthday", "sex", buckets=buckets)
+
+
+def room_layout(rooms: DataFrame, table: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite rooms as a catalog table that joins students of ``optimize_layout`` without a shuffle."""
+    return bucketed(rooms.select("id", "name"), table, path, "id", buckets=buckets)

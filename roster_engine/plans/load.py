@@ -63,7 +63,10 @@ def parse_once(log: DataFrame, kind: str) -> DataFrame:
 def classify(store: RosterStore, kind: str, log: DataFrame, hold: bool = False) -> DataFrame:
     """Outcomes of the log's elements against the store as it stands now."""
     parsed = parse_once(log, kind)
-    stored_ids = store.table(kind).select("id")
+    offered = parsed.select("id")
+    if hold:
+        offered = offered.union(store.waiting().select("id"))
+    stored_ids = store.stored_ids(kind, offered)
     if kind == "room":
         return resolve_rooms(parsed, stored_ids)
     if hold:
@@ -88,10 +91,11 @@ def _run_batch(store, kind, log, batch, deliveries, states, validate, hold=False
             raise
     columns = SCHEMAS[kind].fieldNames()
     new_rows = staged.filter(F.col("outcome") == "loaded").select(*columns)
-    present = store.table(kind).select(F.col("id").alias("present_id"))
+    present = store.stored_ids(kind, new_rows).select(F.col("id").alias("present_id"))
     new_rows.join(present, new_rows.id == present.present_id, "left_anti").write.mode("append").parquet(
         store.table_path(kind)
     )
+    store.add_keys(kind, new_rows)
     store.record(kind, batch, "done")
 
 

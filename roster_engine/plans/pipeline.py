@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 
 from roster_engine.functions.ages import DEFAULT_AS_OF
@@ -12,18 +14,18 @@ from roster_engine.sources.landing import read_json_array_files
 
 def roster_run(store: RosterStore, room_log: DataFrame, student_log: DataFrame, fmt: str, out_dir: str,
                as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Create tables, load rooms then students (with quarantine), lay out the
-    student table, run the four reports and export them.  Safe to rerun: the
+    """Create tables, load rooms then students (with quarantine), lay out both
+    tables, run the four reports and export them.  Safe to rerun: the
     loads claim nothing twice and the exports overwrite."""
     if fmt not in reporting.FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; expected 'json' or 'xml'")
     store.ensure_tables()
     load.load_rooms(store, room_log)
     load.load_students(store, student_log)
-    spark = store.spark
-    table = "student_layout_" + store.root.rsplit("-", 1)[-1].replace("/", "_")
-    students = layout.optimize_layout(store.table("student"), table, f"{store.root}/student_layout")
-    return reporting.export_reports(store.table("room"), students, fmt, out_dir, f"{store.root}/report_staging", as_of)
+    tag = re.sub(r"\W", "_", store.root.rsplit("-", 1)[-1])
+    rooms = layout.room_layout(store.table("room"), f"room_layout_{tag}", f"{store.root}/room_layout")
+    students = layout.optimize_layout(store.table("student"), f"student_layout_{tag}", f"{store.root}/student_layout")
+    return reporting.export_reports(rooms, students, fmt, out_dir, f"{store.root}/report_staging", as_of)
 
 
 def run_from_files(store: RosterStore, rooms_path: str, students_path: str, fmt: str, out_dir: str, as_of=DEFAULT_AS_OF,

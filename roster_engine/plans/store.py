@@ -8,6 +8,7 @@ Layout under one root folder (a shared, durable location)::
     staging/<kind>/batch=<key>/ classified elements of one load batch
     ledger/<kind>/              one row per batch step: intent, staged, done, aborted
     withdrawn/<kind>/           files taken back; loads skip them
+    keys/<table>/block=<n>/     optional: the stored ids by range, so that small loads read few of them
 
 Stored tables are plain Parquet folders that loads only ever append to.
 The store can also register them as catalog tables (``create_tables``).
@@ -19,7 +20,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +47,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _block(key: Column) -> Column:
+    return F.shiftright(key, 20).cast("int")
+
+
 def _version(path: str) -> int:
     found = re.search(r"\.v(\d+)-\w+$", path)
     return int(found[1]) if found else 1
@@ -107,6 +112,35 @@ class RosterStore:
         """The stored rows but those of ``base``."""
         return self.spark.read.schema(SCHEMAS[kind]).parquet(self.table_path(kind))
 
+    # --- stored ids -----------------------------------------------------------------
+    def keys_path(self, kind: str) -> str:
+        return f"{self.root}/keys/{self.table_path(kind).rsplit('/', 1)[-1]}"
+
+    def has_keys(self, kind: str) -> bool:
+        return path_exists(self.spark, f"{self.keys_path(kind)}/_SUCCESS")
+
+    def index_keys(self, kind: str) -> None:
+        """Keep the stored ids by range from now on.  Worth its one pass over the table for stores that load little at a time."""
+        self._add_keys(kind, self.table(kind).select("id"))
+
+    def add_keys(self, kind: str, ids: DataFrame) -> None:
+        """Adds new ids to the index, if there is one; those in it stay as they are."""
+        if self.has_keys(kind):
+            self._add_keys(kind, ids.join(self.stored_ids(kind, ids), "id", "left_anti"))
+
+    def _add_keys(self, kind: str, ids: DataFrame) -> None:
+        rows = ids.select("id", _block(F.col("id")).alias("block"))
+        rows.repartition("block").sortWithinPartitions("block", "id").write.mode("append").partitionBy("block").parquet(self.keys_path(kind))
+
+    def stored_ids(self, kind: str, among: DataFrame) -> DataFrame:
+        """``id`` of stored rows: all whose id is in ``among``, and any others that come with them."""
+        if not self.has_keys(kind):
+            return self.table(kind).select("id")
+        # Ids have 32 bits, so there are 4096 blocks at most.
+        blocks = [r.block for r in among.select(_block(F.col("id")).alias("block")).distinct().collect()]
+        keys = self.spark.read.schema("id long, block int").parquet(self.keys_path(kind))
+        return keys.filter(F.col("block").isin(blocks)).select("id")
+
     # --- withdrawn files --------------------------------------------------------
     def withdrawn(self, kind: str) -> DataFrame:
         """``file``: the files taken back."""

@@ -59,7 +59,10 @@ def withdraw_student_files(store: RosterStore, log: DataFrame, files: list[str])
     columns = SCHEMAS["student"].fieldNames()
     kept = own.join(changes, "id", "left_anti").select(*columns)
     replaced = changes.filter(F.col("change") == "replaced").select(*columns)
+    had_keys = store.has_keys("student")
     kept.unionByName(replaced).write.parquet(store.next_table_path("student"))
+    if had_keys:
+        store.index_keys("student")
 
     store.record("student", batch, "staged")
     store.record("student", batch, "done")
