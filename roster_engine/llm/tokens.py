@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster_engine.llm.words import Words, pick, slices
+from roster_engine.llm.words import Words, pick, slices, text_bytes
 from roster_engine.session import new_run_dir
 
 FILE_FORMAT = {
@@ -33,7 +33,11 @@ FILE_FORMAT = {
 }
 VOCABULARY = "byte_bpe_50k.json"
 KEPT_PIECES = 400_000
+#: Pieces that are encoded as one text.
+JOINED_PIECES = 2000
 _SPACES = " \t\n\v\f\r"
+#: Bytes that are a character of their own and not white space.
+_PRINTED = (np.arange(256) > 32) & (np.arange(256) < 128)
 
 
 class PieceEncoder:
@@ -53,6 +57,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte as one character.
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -66,6 +74,24 @@ class PieceEncoder:
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def apart(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece.  Most are encoded as one text, which is cut where the bytes of the ids reach a piece's end."""
+        follows = [x[0] in _SPACES and not x[-1].isspace() for x in pieces]
+        found = dict(zip(alone := [x for x, f in zip(pieces, follows) if not f], self.whole(alone)))
+        rest = [x for x, f in zip(pieces, follows) if f]
+        for at in range(0, len(rest), JOINED_PIECES):
+            part = rest[at : at + JOINED_PIECES]
+            ids = np.frombuffer(self.whole(["".join(part)])[0], np.int32)
+            reached = np.cumsum(self.bytes_of[ids])
+            ends = np.cumsum([len(x.encode()) for x in part])
+            last = np.searchsorted(reached, ends)
+            if reached[-1] != ends[-1] or (reached[last] != ends).any():
+                found.update(zip(part, self.whole(part)))
+                continue
+            data, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
+            found.update((x, data[a:b]) for x, a, b in zip(part, cuts, cuts[1:]))
+        return [found[x] for x in pieces]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``; and how many each text has."""
         words = Words(texts)
@@ -80,19 +106,27 @@ class PieceEncoder:
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_PIECES:
             self.known, self.older = {}, self.known
-        new = [x for x in pieces if x not in self.known]
-        self.known.update((x, self.older[x]) for x in new if x in self.older)
-        new = [x for x in new if x not in self.older]
-        self.known.update(zip(new, self.whole(new), strict=True))
-        found = [self.known[x] for x in pieces]
+        found = list(map(self.known.get, pieces))
+        if missing := [i for i, x in enumerate(found) if x is None]:
+            new = []
+            for i in missing:
+                found[i] = self.older.get(pieces[i])
+                if found[i] is None:
+                    new.append(i)
+            for i, ids in zip(new, self.apart([pieces[i] for i in new]), strict=True):
+                found[i] = ids
+            self.known.update((pieces[i], found[i]) for i in missing)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         pool = np.frombuffer(b"".join(found), np.int32)
         which = coded.indices.to_numpy()
         text_of = np.searchsorted(words.offsets, cut, "left") - 1
         count = np.bincount(text_of, size[which], minlength=len(texts)).astype(np.int64)[: len(texts)]
         ids = _gathered(pool, (np.cumsum(size) - size)[which], size[which])
-        risky = np.array([x[-1].isspace() and x[-1] not in _SPACES for x in pieces], bool)
-        if len(pieces) and risky.any():
+        data, ends = text_bytes(coded.dictionary)
+        risky = np.zeros(len(pieces), bool)
+        for i in np.flatnonzero(~_PRINTED[data[ends[1:] - 1]]):
+            risky[i] = pieces[i][-1].isspace() and pieces[i][-1] not in _SPACES
+        if risky.any():
             ids, count = self._again(texts, ids, count, np.unique(text_of[risky[which]]))
         return np.insert(ids, np.cumsum(count), end_id), count + 1
 
