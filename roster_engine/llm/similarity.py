@@ -18,9 +18,12 @@ hang together.  Equal sets count as one from the start.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm.staging import staged
@@ -28,6 +31,9 @@ from roster_engine.llm.words import LOWER, Words, mixed, over_texts, pick, runs_
 
 #: N-grams that one task compares at most, or twice as many where a cluster is split.
 TASK_NGRAMS = 4_000_000
+#: Signatures that one task counts, about.
+TASK_SIGNATURES = 4_000_000
+BANDS = ("own", "above")  # a set's own size band, and the next one where similar sets may be
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,16 +201,72 @@ def components(edges: DataFrame) -> DataFrame:
             return found
 
 
+def _signatures(part: pa.Table | pa.RecordBatch, band: str) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of all sets in one band, and where each set's begin."""
+    lists = part[band].combine_chunks() if isinstance(part, pa.Table) else part[band]
+    return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
+
+
+def _counted(sets: DataFrame) -> DataFrame:
+    """``pack, signatures, n``: of the signatures of a pack of sets, those that recur anywhere, and how often."""
+    total = sets.agg(F.coalesce(F.sum(F.size("own") + F.size("above")), F.lit(0))).first()[0]
+    buckets = total // TASK_SIGNATURES + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pack = batch["pack"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], pack[1:] != pack[:-1]]))
+            for start, end in zip(starts, [*starts[1:], len(pack)]):
+                part = batch.slice(start, end - start)
+                found, n = np.unique(np.concatenate([_signatures(part, band)[0] for band in BANDS]), return_counts=True)
+                bucket = ((found.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                to, first = np.unique(bucket[order], return_index=True)
+                bounds = pa.array([*first, len(found)], pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (found, n)]
+                yield pa.RecordBatch.from_arrays([pa.array(to), pa.array(np.full(len(to), pack[start])), *lists], ["bucket", "pack", "signatures", "n"])
+
+    def count(dealt: pa.Table) -> pa.Table:
+        lists = dealt["signatures"].combine_chunks()
+        _, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        n = np.bincount(which, dealt["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)[which]
+        recurs = n > 1
+        ends = np.concatenate([[0], np.cumsum(recurs)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+        found = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x[recurs])) for x in (lists.flatten().to_numpy(), n)]
+        return pa.table({"pack": dealt["pack"], "signatures": found[0], "n": found[1]})
+
+    dealt = sets.select("pack", *BANDS).mapInArrow(deal, "bucket long, pack long, signatures array<long>, n array<long>")
+    return dealt.groupBy("bucket").applyInArrow(count, "pack long, signatures array<long>, n array<long>")
+
+
 def candidates(sets: DataFrame) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all sets with a shared signature, without the most common ones that sets can spare."""
-    own = F.struct((F.col("row") * 2).alias("set"), F.col("spare_own").alias("spare"), F.col("own").alias("signatures"))
-    above = F.struct((F.col("row") * 2 + 1).alias("set"), F.col("spare_above").alias("spare"), F.col("above").alias("signatures"))
-    bands = sets.select("node", F.explode(F.array(own, above)).alias("x")).select("node", "x.*")
-    listed = bands.select("set", F.explode("signatures").alias("signature"))
-    recurring = listed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    common_first = Window.partitionBy("set").orderBy(F.desc("n"), "signature")
-    ranked = listed.join(recurring, "signature").withColumn("place", F.row_number().over(common_first))
-    kept = ranked.join(bands.select("set", "node", "spare"), "set").where("place > spare").select("node", "signature")
+    """Edges (``a``, ``b``) that connect all sets with a shared signature, without the most common ones that sets can spare.
+
+    Signatures are counted by ranges of their hash.  Each pack of sets sends
+    every signature once, and gets back those that recur.
+    """
+
+    def chosen(_, own: pa.Table, counted: pa.Table) -> pa.Table:
+        known, total = (counted[c].combine_chunks().flatten().to_numpy() for c in ("signatures", "n"))
+        order = np.argsort(known)
+        known, total = known[order], total[order]
+        nodes, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for band in BANDS if len(known) else ():
+            found, first = _signatures(own, band)
+            of = np.repeat(np.arange(len(own)), np.diff(first))
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            recurs = known[at] == found
+            found, of, n = found[recurs], of[recurs], total[at[recurs]]
+            order = np.lexsort((found, -n, of))
+            found, of = found[order], of[order]
+            place = np.arange(len(of)) - np.searchsorted(of, of)
+            stays = place >= own[f"spare_{band}"].to_numpy()[of]
+            nodes.append(own["node"].to_numpy()[of[stays]])
+            kept.append(found[stays])
+        return pa.table({"node": np.concatenate(nodes), "signature": np.concatenate(kept)})
+
+    packs = sets.select("pack", "node", *BANDS, *[f"spare_{b}" for b in BANDS]).where("size(own) + size(above) > 0")
+    kept = packs.groupBy("pack").cogroup(_counted(packs).groupBy("pack")).applyInArrow(chosen, "node long, signature long")
     kept = staged(kept, "signatures")
     shared = kept.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     return kept.join(shared, "signature").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
@@ -224,8 +286,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
     def sets(part: pa.RecordBatch) -> dict:
         grams, first = ngram_sets(part["text"], n)
         size = np.diff(first)
-        out = {"key": part["key"], "n_shingles": size, "node": _digests(grams, first)}
-        for band, (found, of, spare) in zip(("own", "above"), signatures.of(grams, first), strict=True):
+        nodes = _digests(grams, first)
+        # Of equal sets in a pack, one has the signatures.  Rows without a key have none.
+        keyed = np.flatnonzero(part["key"].is_valid().to_numpy(zero_copy_only=False))
+        speaks = np.zeros(len(size), bool)
+        speaks[keyed[np.unique(nodes[keyed], return_index=True)[1]]] = True
+        pack = uuid.uuid4().int >> 65
+        out = {"key": part["key"], "n_shingles": size, "node": nodes, "pack": np.full(len(size), pack)}
+        for band, (found, of, spare) in zip(BANDS, signatures.of(grams, first), strict=True):
+            found, of = found[speaks[of]], of[speaks[of]]
             order = np.argsort(of, kind="stable")
             bounds = np.searchsorted(of[order], np.arange(len(size) + 1)).astype(np.int32)
             out[band] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(signed(found[order])))
@@ -234,14 +303,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_
 
     rows = pick(docs, key, text).toDF("key", "text")
     key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, n_shingles long, node long, own array<long>, spare_own long, above array<long>, spare_above long"
-    read = staged(over_texts(rows, sets, schema).withColumn("row", F.monotonically_increasing_id()), "sets")
+    schema = f"key {key_type}, n_shingles long, node long, pack long, own array<long>, spare_own long, above array<long>, spare_above long"
+    read = staged(over_texts(rows, sets, schema), "sets")
 
     known = read.where("key IS NOT NULL AND n_shingles > 0")
     nodes = staged(known.groupBy("node").agg(F.min("key").alias("key"), F.min("n_shingles").alias("size")), "nodes")
-    chosen = known.join(nodes.select("node", "key"), ["node", "key"])
-    edges = candidates(chosen)
-    clusters = components(edges).withColumnRenamed("a", "node").join(nodes, "node")
+    clusters = components(candidates(read)).withColumnRenamed("a", "node").join(nodes, "node")
 
     tasks = clusters.groupBy("least").agg(F.ceil(F.sum("size") / TASK_NGRAMS).cast("int").alias("chunks"))
     members = clusters.join(tasks, "least").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
