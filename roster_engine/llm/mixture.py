@@ -77,7 +77,7 @@ def mixed_sources(
     rows = at.select(row, column[text].alias("text"), column[source].alias("source"), (1 - F.pow(uniform, 1 / weight)).alias("draw"))
     kind = rows.schema["row"].dataType.simpleString()
     read = over_texts(rows, work, f"row {kind}, source {rows.schema['source'].dataType.simpleString()}, draw double, size long")
-    read = staged(read.withColumn("at", F.monotonically_increasing_id()).withColumn("bin", F.floor(F.col("draw") * BINS).cast("int")), "mix")
+    read = staged(read.withColumn("at", F.monotonically_increasing_id()).withColumn("bin", F.least(F.floor(F.col("draw") * BINS), F.lit(BINS - 1)).cast("int")), "mix")
 
     bins = read.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     plan = targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), **mix)

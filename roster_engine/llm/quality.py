@@ -30,7 +30,8 @@ COMMON_WORDS = (
 ).split()
 
 CLASSES = ("lower", "upper", "digit", "space", "sentence mark", "other mark", "beyond ASCII")
-LEAST_SHARE = 0.001
+#: Words that a language needs in the table for its texts to be compared with it.
+LANGUAGE_WORDS = 5_000
 #: Common words of a clean text of n words are rarely further from its language than this over the root of n.
 SHORT_DISTANCE = 2.6
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
@@ -103,8 +104,8 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, np.ndarray]:
-    """For each language with a thousandth of all words or more, and for None (all rows), its summed histograms."""
+def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
+    """The summed histograms of each language that has LANGUAGE_WORDS words or more in the table."""
     bins = len(CLASSES) + len(COMMON_WORDS) + 1
 
     def summed(part: pa.RecordBatch) -> dict:
@@ -117,14 +118,25 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[
 
     rows = pick(docs, text, lang).toDF("text", "lang").withColumn("lang", F.col("lang").cast("string"))
     parts = over_texts(rows, summed, "lang string, counts array<long>")
-    by_lang = parts.groupBy("lang").agg(*[F.sum(F.col("counts")[i]).alias(f"b{i}") for i in range(bins)])
+    by_lang = parts.where("lang IS NOT NULL").groupBy("lang").agg(*[F.sum(F.col("counts")[i]).alias(f"b{i}") for i in range(bins)])
     words = sum(F.col(f"b{i}") for i in range(len(CLASSES), bins))
-    everything = by_lang.agg(*[F.sum(f"b{i}").alias(f"b{i}") for i in range(bins)]).first()
-    if everything[0] is None:
-        return {None: np.zeros(bins)}
-    least = LEAST_SHARE * sum(everything[len(CLASSES) :])
-    large = by_lang.where(F.col("lang").isNotNull() & (words > 0) & (words >= least)).collect()
-    return {None: np.array(everything, float)} | {r[0]: np.array(r[1:], float) for r in large}
+    return {r[0]: np.array(r[1:], float) for r in by_lang.where(words >= LANGUAGE_WORDS).collect()}
+
+
+def distances(chars: np.ndarray, words: np.ndarray, langs: list[str | None], known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How far each text's characters and common words are from its language.
+
+    Without a language, a text is held against the one it is most like.  Of a
+    language that ``known`` lacks nothing can be said, and both are NaN.
+    """
+    wanted = np.stack([known.get(x, np.zeros(len(CLASSES) + words.shape[1])) for x in langs])
+    found = np.stack([distance(chars, wanted[:, : len(CLASSES)]), distance(words, wanted[:, len(CLASSES) :])])
+    found[:, [x not in known for x in langs]] = np.nan
+    if known and (bare := np.flatnonzero([x is None for x in langs])).size:
+        each = [np.broadcast_to(x, (len(bare), len(x))) for x in known.values()]
+        tried = np.stack([[distance(chars[bare], x[:, : len(CLASSES)]), distance(words[bare], x[:, len(CLASSES) :])] for x in each])
+        found[:, bare] = tried[np.argmin(tried.sum(1), 0), :, np.arange(len(bare))].T
+    return found[0], found[1]
 
 
 def judged(
@@ -145,8 +157,9 @@ def judged(
     words that is ``most_word_distance``, or more in texts so short that chance
     alone takes them further.
 
-    A null or empty text has no words and fails.  A null or rare language is
-    compared with the reference of the whole table.  Rows are judged one by
+    A null or empty text has no words and fails.  Without a language, a text is
+    compared with the one it is most like.  Languages with under LANGUAGE_WORDS
+    words in the table have null distances, which fail no text.  Rows are judged one by
     one, so repeated rows get the same verdict.  An empty table gives an empty
     table.  The other columns may have any names; they come back unchanged.
     """
@@ -156,13 +169,12 @@ def judged(
         texts = part["text"]
         stats = statistics(texts)
         chars, words = histograms(texts)
-        wanted = np.stack([known.get(x, known[None]) for x in part["lang"].to_pylist()])
-        by_char = distance(chars, wanted[:, : len(CLASSES)])
-        by_word = distance(words, wanted[:, len(CLASSES) :])
+        by_char, by_word = distances(chars, words, part["lang"].to_pylist(), known)
         odd = (chars.sum(1) >= least_chars) & (by_char > most_char_distance)
         most = np.maximum(most_word_distance, SHORT_DISTANCE / np.sqrt(np.maximum(stats["n_words"], 1)))
         odd |= (stats["n_words"] >= least_words) & (by_word > most)
-        return stats | {"row": part["row"], "char_distance": by_char, "word_distance": by_word, "kept": ~stats["base_failed"] & ~odd}
+        far = {"char_distance": pa.array(by_char, from_pandas=True), "word_distance": pa.array(by_word, from_pandas=True)}
+        return stats | far | {"row": part["row"], "kept": ~stats["base_failed"] & ~odd}
 
     at, row, restored = packed(docs, text, keep_text)
     rows = at.select(
@@ -177,8 +189,8 @@ def judged(
 
 
 def sampling_weight() -> Column:
-    """How much a text is like its language, above 0 and up to 1, from the distances that :func:`judged` adds."""
-    return F.greatest((1 - F.col("quality.char_distance")) * (1 - F.col("quality.word_distance")), F.lit(0.001))
+    """How much a text is like its language, above 0 and up to 1, from the distances that :func:`judged` adds; 1 where there are none."""
+    return F.greatest(F.coalesce((1 - F.col("quality.char_distance")) * (1 - F.col("quality.word_distance")), F.lit(1.0)), F.lit(0.001))
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
