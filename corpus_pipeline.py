@@ -15,31 +15,46 @@ from roster_engine.llm import contamination, mixture, quality, similarity, token
 from roster_engine.llm.staging import staged
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The table with other names for columns that are called like what the operators add."""
+    taken = ("quality", "leak", "mix")
+    return docs.toDF(*[f"column_{i}" if n.lower() in taken else n for i, n in enumerate(docs.columns)])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
-    return quality.judged(docs).where("quality.kept").drop("quality")
+    """Drops documents that the quality rules reject, null and empty texts among them.  Repeated rows share a verdict."""
+    return quality.judged(_apart(docs)).where("quality.kept").drop("quality").toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of every group of near copies: the one with the least id, or any if none has an id."""
+    """Keeps one row of every group of near copies: the one with the least id, or any if none has an id.
+
+    Repeated rows are a group.  Rows without a text are like nothing else, so all stay.
+    """
     # Ids may be missing or repeated, so rows are told apart by numbers, which are written to stay the same.
-    rows = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    groups = similarity.near_copies(rows, key="row_number").select("row_number", "component")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_number"))
-    kept = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
+    at = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    key, text = (f"c{docs.columns.index(n)}" for n in ("doc_id", "text"))
+    rows = staged(at.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    groups = similarity.near_copies(rows, key="number", text=text).select("number", "component")
+    first = F.min(F.struct(F.col(key).isNull().alias("missing"), key, "number"))
+    kept = rows.select("number", key).join(groups, "number").groupBy("component").agg(first.alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select(at.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that share ten words in a row, or a whole shorter item, with the benchmark."""
+    """Drops documents that share ten words in a row, or a whole shorter item, with the benchmark.  Rows without a text stay."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return contamination.marked(docs, items).where(~F.col("leak.contaminated")).drop("leak")
+    return contamination.marked(_apart(docs), items).where(~F.col("leak.contaminated")).drop("leak").toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until every source has its share; texts like their language come first more often."""
-    mixed = mixture.mixed_sources(quality.judged(docs), quality=quality.sampling_weight()).drop("quality").where("mix.copies > 0")
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).drop("mix")
+    """Repeats or leaves out documents until every source has its share; texts like their language come first more often.
+
+    Rows without a source are one source.  Repeated rows are counted one by one.
+    """
+    mixed = mixture.mixed_sources(quality.judged(_apart(docs)), quality=quality.sampling_weight()).drop("quality").where("mix.copies > 0")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))
+    return mixed.withColumn("mix", copies).drop("mix").toDF(*docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
