@@ -32,7 +32,7 @@ from roster_engine.llm.words import LOWER, Words, mixed, over_texts, pick, runs_
 #: N-grams that one task compares at most, or twice as many where a cluster is split.
 TASK_NGRAMS = 4_000_000
 #: Signatures that one task counts, about.
-TASK_SIGNATURES = 4_000_000
+TASK_SIGNATURES = 1_000_000
 BANDS = ("own", "above")  # a set's own size band, and the next one where similar sets may be
 
 

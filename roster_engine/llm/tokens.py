@@ -32,7 +32,7 @@ FILE_FORMAT = {
     "parquet.page.row.count.limit": "2000",
 }
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 #: Pieces that are encoded as one text.
 JOINED_PIECES = 2000
 _SPACES = " \t\n\v\f\r"
