@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from roster_engine.session import new_run_dir
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Writes the rows once and reads them back, which also cuts their lineage."""
     path = new_run_dir(df.sparkSession, name)
+    if (made := _recorded.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Removes what is staged inside the block when it ends, so results must be written inside it too."""
+    made: list[str] = []
+    token = _recorded.set(made)
+    try:
+        yield
+    finally:
+        _recorded.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from roster_engine.llm import quality
+from roster_engine.session import checkpoint_root
 from tests.llm.rows import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality int, leak int, Mix int, row_number long"
@@ -48,7 +49,10 @@ def test_stages_pass_on_an_empty_table(spark, folder):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_the_whole_run_ends_in_token_places(spark, folder):
     spark.createDataFrame(rows_of([(i, prose(i, 60)) for i in range(6)]), SCHEMA).write.parquet(str(folder / "documents.parquet"))
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
     assert corpus_pipeline.run(spark, str(folder)).count() > 0
+    made = {x.removeprefix("roster-").rsplit("-", 1)[0] for x in set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before}
+    assert made == {*(name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES), "tokens"}
 
 
 def test_small_languages_stay(spark):
