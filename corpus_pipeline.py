@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm import contamination, mixture, quality, similarity, tokens
-from roster_engine.llm.staging import staged
+from roster_engine.llm.staging import removed_afterwards, staged
+from roster_engine.session import written
 
 
 def _apart(docs: DataFrame) -> DataFrame:
@@ -72,8 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table, each written before the next begins."""
+    """All stages over the documents table, each written before the next begins; their intermediate tables go then."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with removed_afterwards(spark):
+            docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
