@@ -14,6 +14,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,11 @@ FILE_FORMAT = {
 }
 VOCABULARY = "byte_bpe_50k.json"
 KEPT_PIECES = 200_000
+#: Bytes of text that are encoded at once.  The more, the fewer words are looked up again.
+SLICE_BYTES = 16 << 20
 #: Pieces that are encoded as one text.
 JOINED_PIECES = 2000
-_SPACES = " \t\n\v\f\r"
+_SPACE_BYTES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: Bytes that are a character of their own and not white space.
 _PRINTED = (np.arange(256) > 32) & (np.arange(256) < 128)
 
@@ -47,7 +50,8 @@ class PieceEncoder:
     text can be cut where a word ends, and equal pieces have equal ids.  The
     one exception is a piece that ends in white space beyond ASCII, since runs
     of white space belong together: texts with such a piece are encoded whole.
-    After KEPT_PIECES new pieces, those not seen since the last time are forgotten.
+    Only pieces that a slice of texts has twice are remembered.  After KEPT_PIECES
+    of them, those not seen since the last time are forgotten.
     """
 
     _loaded: dict[str, PieceEncoder] = {}
@@ -74,23 +78,22 @@ class PieceEncoder:
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def apart(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece.  Most are encoded as one text, which is cut where the bytes of the ids reach a piece's end."""
-        follows = [x[0] in _SPACES and not x[-1].isspace() for x in pieces]
-        found = dict(zip(alone := [x for x, f in zip(pieces, follows) if not f], self.whole(alone)))
-        rest = [x for x, f in zip(pieces, follows) if f]
-        for at in range(0, len(rest), JOINED_PIECES):
-            part = rest[at : at + JOINED_PIECES]
+    def joined(self, pieces: list[str], size: np.ndarray) -> Iterator[bytes]:
+        """The ids of pieces of ``size`` bytes that begin with a space and end in a word.
+
+        Many are encoded as one text, which is cut where the bytes of the ids reach a piece's end.
+        """
+        for at in range(0, len(pieces), JOINED_PIECES):
+            part = pieces[at : at + JOINED_PIECES]
             ids = np.frombuffer(self.whole(["".join(part)])[0], np.int32)
             reached = np.cumsum(self.bytes_of[ids])
-            ends = np.cumsum([len(x.encode()) for x in part])
+            ends = np.cumsum(size[at : at + JOINED_PIECES])
             last = np.searchsorted(reached, ends)
             if reached[-1] != ends[-1] or (reached[last] != ends).any():
-                found.update(zip(part, self.whole(part)))
+                yield from self.whole(part)
                 continue
             data, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
-            found.update((x, data[a:b]) for x, a, b in zip(part, cuts, cuts[1:]))
-        return [found[x] for x in pieces]
+            yield from (data[a:b] for a, b in zip(cuts, cuts[1:]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``; and how many each text has."""
@@ -104,28 +107,31 @@ class PieceEncoder:
         raw = pa.Array.from_buffers(pa.large_string(), len(cut), [None, pa.py_buffer(bounds), pa.py_buffer(words.raw)])
         coded = raw.dictionary_encode()
         pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        data, ends = text_bytes(coded.dictionary)
+        spaced = np.zeros(len(pieces), bool)  # ends in white space
+        for i in np.flatnonzero(~_PRINTED[data[ends[1:] - 1]]):
+            spaced[i] = pieces[i][-1].isspace()
         if len(self.known) > KEPT_PIECES:
             self.known, self.older = {}, self.known
         found = list(map(self.known.get, pieces))
         if missing := [i for i, x in enumerate(found) if x is None]:
-            new = []
             for i in missing:
                 found[i] = self.older.get(pieces[i])
-                if found[i] is None:
-                    new.append(i)
-            for i, ids in zip(new, self.apart([pieces[i] for i in new]), strict=True):
+            new = np.array([i for i in missing if found[i] is None], np.int64)
+            follows = _SPACE_BYTES[data[ends[new]]] & ~spaced[new]
+            alone, rest = new[~follows].tolist(), new[follows].tolist()
+            coded_rest = self.joined([pieces[i] for i in rest], np.diff(ends)[rest])
+            for i, ids in chain(zip(alone, self.whole([pieces[i] for i in alone])), zip(rest, coded_rest)):
                 found[i] = ids
-            self.known.update((pieces[i], found[i]) for i in missing)
+            often = np.bincount(coded.indices.to_numpy())[missing] > 1
+            self.known.update((pieces[i], found[i]) for i in np.array(missing)[often].tolist())
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         pool = np.frombuffer(b"".join(found), np.int32)
         which = coded.indices.to_numpy()
         text_of = np.searchsorted(words.offsets, cut, "left") - 1
         count = np.bincount(text_of, size[which], minlength=len(texts)).astype(np.int64)[: len(texts)]
         ids = _gathered(pool, (np.cumsum(size) - size)[which], size[which])
-        data, ends = text_bytes(coded.dictionary)
-        risky = np.zeros(len(pieces), bool)
-        for i in np.flatnonzero(~_PRINTED[data[ends[1:] - 1]]):
-            risky[i] = pieces[i][-1].isspace() and pieces[i][-1] not in _SPACES
+        risky = spaced & ~_SPACE_BYTES[data[ends[1:] - 1]]
         if risky.any():
             ids, count = self._again(texts, ids, count, np.unique(text_of[risky[which]]))
         return np.insert(ids, np.cumsum(count), end_id), count + 1
@@ -158,7 +164,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, ke
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = PieceEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, SLICE_BYTES):
                 ids, count = encoder.encode(rows["text"], end_id)
                 ends = np.cumsum(count)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))

@@ -71,12 +71,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of the batch whose texts hold about SLICE_BYTES; a longer text comes alone and whole."""
-    _, offsets = text_bytes(batch[column])
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of the batch whose texts hold about ``size`` bytes; a longer text comes alone and whole."""
+    _, offsets = text_bytes(batch["text"])
     at = 0
     while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
 
