@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,15 +13,30 @@ from roster_engine.session import new_run_dir
 _recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Writes the rows once and reads them back, which also cuts their lineage."""
-    path = new_run_dir(df.sparkSession, name)
+def _folder(spark: SparkSession, name: str) -> str:
+    path = new_run_dir(spark, name)
     if (made := _recorded.get()) is not None:
         made.append(path)
+    return path
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes the rows once and reads them back, which also cuts their lineage."""
+    return _written(df, _folder(df.sparkSession, name))
+
+
+def staged_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stages what ``make`` returns and removes the tables that it staged on the way."""
+    path = _folder(spark, name)
+    with removed_afterwards(spark):
+        return _written(make(), path)
+
+
 @contextmanager
 def removed_afterwards(spark: SparkSession) -> Iterator[None]:
     """Removes what is staged inside the block when it ends, so results must be written inside it too."""
