@@ -30,6 +30,13 @@ TEMPLATES = (
     ("bsd", "under the [terms of the] [new] [revised] [simplified] [{1} clause] bsd [{1} clause] license"),
     ("cc-by-nc", "licensed under [a] [the] [creative commons] cc by nc [{1} 0]"),
     ("cc-by-nc", "creative commons attribution noncommercial [{1} 0] [international] [license]"),
+    ("cc-by-nc-sa", "licensed under [a] [the] [creative commons] cc by nc sa [{1} 0]"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike [{1} 0] [international] [license]"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial share alike [{1} 0] [international] [license]"),
+    ("cc-by-nc-nd", "licensed under [a] [the] [creative commons] cc by nc nd [{1} 0]"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives [{1} 0] [international] [license]"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivs [{1} 0] [international] [license]"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial no derivatives [{1} 0] [international] [license]"),
     ("gpl-2", "gnu general public license [as published by the free software foundation] [either] version 2 [of the license]"),
     ("gpl-3", "gnu general public license [as published by the free software foundation] [either] version 3 [of the license]"),
     ("lgpl", "gnu lesser general public license"),
@@ -142,13 +149,17 @@ _HINTS = re.compile(rb"license| cc +by |redistribution +and|permission +is|creat
 
 
 def notices(words: list[str]) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Phrases and accepted templates, each as first word, end and label."""
+    """Phrases and accepted templates, each as first word, end and label.
+
+    Of the templates accepted from one word on, only the longest count, since the
+    name of a license may begin with that of another.
+    """
     line = " " + " ".join(words) + " "
     phrases = []
     for label, phrase in PHRASES:
-        at = line.find(f" {phrase} ")
+        at, first, counted = line.find(f" {phrase} "), 0, 0
         while at >= 0:
-            first = line.count(" ", 0, at)
+            first, counted = first + line.count(" ", counted, at), at
             phrases.append((first, first + len(phrase.split()), label))
             at = line.find(f" {phrase} ", at + 1)
     accepted = []
@@ -158,7 +169,10 @@ def notices(words: list[str]) -> tuple[list[tuple[int, int, str]], list[tuple[in
             if found == word and (after[0] in "[{" or words[at + 1 : at + 2] == [after]) and (end := automaton.end(words, at)):
                 if automaton not in ALONE or end == len(words):
                     accepted.append((at, end, automaton.label))
-    return phrases, accepted
+    longest: dict[int, int] = {}
+    for at, end, _ in accepted:
+        longest[at] = max(end, longest.get(at, 0))
+    return phrases, [x for x in accepted if x[1] == longest[x[0]]]
 
 
 def scanned(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:

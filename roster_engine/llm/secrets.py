@@ -10,7 +10,7 @@ most ``reach`` characters apart.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ STRONG = (
 )
 # What is reported only near one of the kinds named last.
 WEAK = (
-    ("key", re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), {"access"}),
+    ("key", re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), {"access"}),
     ("login", re.compile(r"""\b(?:user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{2,}""", re.A | re.I), {"assign"}),
     ("endpoint", re.compile(r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp)://[^\s"'<>]+""", re.A | re.I), {"assign", "access"}),
 )
@@ -69,26 +69,34 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     if not strong:
         return []
     breaks = [m.start() for m in _BLANK_LINE.finditer(text)]
+    taken = _Reach(strong, [])
     found = []
     for kind, pattern, partners in WEAK:
-        anchors = sorted((a, b) for a, b, k in strong if k in partners)
-        if not anchors:
-            continue
-        widest = max(b - a for a, b in anchors)
-        for m in pattern.finditer(text):
+        anchors = _Reach([x for x in strong if x[2] in partners], breaks)
+        for m in pattern.finditer(text) if anchors.starts else ():
             a, b = m.span()
-            if any(x < b and a < y for x, y, _ in strong):
-                continue
-            scope = bisect_left(breaks, a)
-            at = bisect_left(anchors, (a - reach - widest, 0))
-            while at < len(anchors) and anchors[at][0] <= b + reach:
-                if anchors[at][1] >= a - reach and bisect_left(breaks, anchors[at][0]) == scope:
-                    found.append((a, b, kind))
-                    break
-                at += 1
+            if not taken.meets(a + 1, b - 1, 0) and anchors.meets(a - reach, b + reach, bisect_left(breaks, a)):
+                found.append((a, b, kind))
     return found
 
 
+class _Reach:
+    """Spans by start, each with its paragraph and how far those up to it reach in that paragraph."""
+
+    def __init__(self, spans: list[Span], breaks: list[int]):
+        spans = sorted(spans)
+        self.starts = [a for a, *_ in spans]
+        self.scopes = [bisect_left(breaks, a) for a in self.starts]
+        self.ends: list[int] = []
+        for i, (_, end, _) in enumerate(spans):
+            self.ends.append(max(end, self.ends[-1]) if i and self.scopes[i - 1] == self.scopes[i] else end)
+
+    def meets(self, a: int, b: int, scope: int) -> bool:
+        """Whether a span of the paragraph begins at ``b`` or before and ends at ``a`` or after."""
+        last = min(bisect_right(self.starts, b), bisect_right(self.scopes, scope)) - 1
+        return last >= 0 and self.scopes[last] == scope and self.ends[last] >= a
+
+
 def listed(spans: list[Span]) -> str:
     """``kind:start:end`` by start, then kind; places count code points and the end is exclusive."""
     return ",".join(f"{k}:{a}:{b}" for a, b, k in sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]), x[1])))

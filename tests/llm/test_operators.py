@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -146,6 +147,38 @@ def test_links_keys_in_environment_files():
     assert secrets.linked_spans(longer, secrets.strong_spans(longer)) == []
 
 
+def test_a_key_mixes_digits_and_letters_within_its_own_length():
+    text = f"AKIAMADEUPFORTESTS {'a1' * 20},Name"  # made up
+    assert secrets.linked_spans(text, secrets.strong_spans(text)) == []
+
+
+def test_links_as_a_comparison_of_all_spans_does():
+    pick = random.Random(5)
+    parts = ["AKIAMADEUPFORTESTS", "password=abcdefgh12", "login: someone", "https://host.example/a", "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF3hI6kL9n", "\n \n", "filler " * 9]  # made up
+    for _ in range(60):
+        text = " ".join(pick.choices(parts, k=25))
+        strong = secrets.strong_spans(text)
+        paragraph = [len(re.findall(r"\n[ \t\r]*\n", text[: i + 1] + "x")) for i in range(len(text))]
+        want = []
+        for kind, pattern, partners in secrets.WEAK:
+            for m in pattern.finditer(text):
+                a, b = m.span()
+                near = [x for x, y, k in strong if k in partners and x <= b + 90 and y >= a - 90 and paragraph[x] == paragraph[a]]
+                if near and not any(x < b and a < y for x, y, _ in strong):
+                    want.append((a, b, kind))
+        assert secrets.linked_spans(text, strong, 90) == want
+
+
+def test_scans_of_long_repetitive_texts_end_soon():
+    text = "AKIAMADEUPFORTESTS " + "a1-" * 200_000 + "password=abcdefgh12 login: me " * 10_000  # made up
+    words = "under the mit license ".split() * 100_000
+    began = time.process_time()
+    assert len(secrets.linked_spans(text, secrets.strong_spans(text))) == 10_000
+    phrases, accepted = licenses.notices(words)
+    assert [x[0] for x in phrases] == [x[0] for x in accepted] == list(range(0, len(words), 4))
+    assert time.process_time() - began < 30
+
+
 def test_removes_repeated_passages(docs, rows):
     owner, want = {}, []
     for key, text in rows:
@@ -238,6 +271,12 @@ def test_accepts_notices_with_optional_and_replaced_words():
     assert not licenses.notices(wording.format("x " * 13).split())[1]
 
 
+@pytest.mark.parametrize("more, label", [("", "cc-by-nc"), ("sharealike", "cc-by-nc-sa"), ("share alike", "cc-by-nc-sa"), ("noderivs", "cc-by-nc-nd")])
+def test_a_license_is_not_taken_for_one_with_a_shorter_name(more, label):
+    text = f"creative commons attribution noncommercial {more} 4 0 international license"
+    assert [x[2] for x in licenses.notices(text.split())[1]] == [label]
+
+
 def test_license_texts_need_their_whole_wording():
     def labels(text):
         return [x[2] for x in licenses.notices(text.split())[1]]
