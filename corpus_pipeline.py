@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm import contamination, mixture, quality, similarity, tokens
-from roster_engine.llm.staging import removed_afterwards, staged
+from roster_engine.llm.staging import removed_afterwards, staged, staged_alone
 from roster_engine.session import written
 
 
@@ -36,10 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     at = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     key, text = (f"c{docs.columns.index(n)}" for n in ("doc_id", "text"))
     rows = staged(at.withColumn("number", F.monotonically_increasing_id()), "numbered")
-    groups = similarity.near_copies(rows, key="number", text=text).select("number", "component")
-    first = F.min(F.struct(F.col(key).isNull().alias("missing"), key, "number"))
-    kept = rows.select("number", key).join(groups, "number").groupBy("component").agg(first.alias("first"))
-    return rows.join(kept.select("first.number"), "number", "left_semi").select(at.columns).toDF(*docs.columns)
+
+    def kept() -> DataFrame:
+        groups = similarity.near_copies(rows, key="number", text=text).select("number", "component")
+        first = F.min(F.struct(F.col(key).isNull().alias("missing"), key, "number"))
+        return rows.select("number", key).join(groups, "number").groupBy("component").agg(first.alias("first")).select("first.number")
+
+    return rows.join(staged_alone(spark, kept, "kept"), "number", "left_semi").select(at.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
