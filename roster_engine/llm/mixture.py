@@ -51,6 +51,7 @@ def mixed_sources(
     source: str = "source",
     key: str = "doc_id",
     quality: Column | str | None = None,
+    size: Column | str | None = None,
     seed: int = 17,
     keep_text: bool = True,
     **mix,
@@ -58,7 +59,8 @@ def mixed_sources(
     """Adds a struct ``mix`` to every row: size, source_size, target and copies (how often the mix has the row).
 
     ``quality`` is a positive weight for sampling, a column of ``docs`` or made of
-    them; a null or other value counts as 1.  Draws depend on the key, the
+    them; a null or other value counts as 1.  ``size`` has the number of words,
+    where they are already counted; else they are counted here.  Draws depend on the key, the
     text's length, the weight and the seed alone, so reruns agree, and repeated rows share a draw but are counted one by one.
     Null and empty texts have no words and cost nothing.  Null sources are one
     source.  An empty table gives an empty table.
@@ -68,15 +70,21 @@ def mixed_sources(
         return {"row": part["row"], "source": part["source"], "draw": part["draw"], "size": Words(part["text"]).count}
 
     given = F.lit(1.0) if quality is None else F.col(quality) if isinstance(quality, str) else quality
-    at, row, restored = packed(docs.select("*", given.cast("double").alias("sampling weight")), text, keep_text)
-    restored, given = restored[:-1], F.col(at.columns[-1])
+    counted = F.lit(None) if size is None else F.col(size) if isinstance(size, str) else size
+    added = given.cast("double").alias("sampling weight"), counted.cast("long").alias("words")
+    at, row, restored = packed(docs.select("*", *added), text, keep_text)
+    restored, given, counted = restored[:-2], F.col(at.columns[-2]), F.col(at.columns[-1])
     column = {n: F.col(f"c{docs.columns.index(n)}") for n in (text, source, key)}
     uniform = (F.pmod(F.xxhash64(column[key], F.length(column[text]), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.coalesce(F.when((given > 0) & ~F.isnan(given), given), F.lit(1.0))
     # exp(-key) of the exponential key -ln(u) / weight lies between 0 and 1; the largest come first
-    rows = at.select(row, column[text].alias("text"), column[source].alias("source"), (1 - F.pow(uniform, 1 / weight)).alias("draw"))
-    kind = rows.schema["row"].dataType.simpleString()
-    read = over_texts(rows, work, f"row {kind}, source {rows.schema['source'].dataType.simpleString()}, draw double, size long")
+    columns = row, column[source].alias("source"), (1 - F.pow(uniform, 1 / weight)).alias("draw")
+    if size is None:
+        rows = at.select(*columns, column[text].alias("text"))
+        kind = rows.schema["row"].dataType.simpleString()
+        read = over_texts(rows, work, f"row {kind}, source {rows.schema['source'].dataType.simpleString()}, draw double, size long")
+    else:
+        read = at.select(*columns, F.coalesce(counted, F.lit(0)).alias("size"))
     read = staged(read.withColumn("at", F.monotonically_increasing_id()).withColumn("bin", F.least(F.floor(F.col("draw") * BINS), F.lit(BINS - 1)).cast("int")), "mix")
 
     bins = read.groupBy("source", "bin").agg(F.sum("size").alias("words"))
@@ -101,4 +109,4 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
     taken = (F.col("mix.size") * F.col("mix.copies")).alias("taken")
-    return mixed_sources(judged(docs), quality=sampling_weight(), keep_text=False).select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)
+    return mixed_sources(judged(docs), quality=sampling_weight(), size="quality.n_words", keep_text=False).select("doc_id", "mix.size", "mix.source_size", "mix.target", taken)

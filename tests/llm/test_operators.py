@@ -13,6 +13,7 @@ from pyspark.sql import functions
 
 import corpus_pipeline
 from roster_engine.llm import contamination, dialogue, language_model, licenses, mixture, passages, quality, secrets, similarity, tokens
+from roster_engine.llm.words import pick
 from tests.llm.rows import corpus, empty, prose
 
 
@@ -242,6 +243,12 @@ def test_mix_reaches_its_targets(spark):
     assert got.groupby("source", dropna=False).target.first().sum() == pytest.approx(1.5 * got["size"].sum())
 
 
+def test_mix_takes_the_same_with_words_counted_before(docs):
+    rows = pick(docs, "doc_id", "text", "source").withColumn("n", functions.expr(r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"))
+    counted = mixture.mixed_sources(rows, size="n")
+    assert sorted(map(str, counted.collect())) == sorted(map(str, mixture.mixed_sources(rows).collect()))
+
+
 def test_mix_takes_heavier_documents_more_often(spark):
     table = spark.createDataFrame([(i, "one two", "s", 1.0 + 4 * (i % 2)) for i in range(4000)], "doc_id long, text string, source string, worth double")
     for worth in ("worth", functions.col("worth") * 2):
