@@ -56,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without a source are one source.  Repeated rows are counted one by one.
     """
-    mixed = mixture.mixed_sources(quality.judged(_apart(docs)), quality=quality.sampling_weight()).drop("quality").where("mix.copies > 0")
+    judged = quality.judged(_apart(docs))
+    mixed = mixture.mixed_sources(judged, quality=quality.sampling_weight(), size="quality.n_words").drop("quality").where("mix.copies > 0")
     copies = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))
     return mixed.withColumn("mix", copies).drop("mix").toDF(*docs.columns)
 
