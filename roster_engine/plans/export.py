@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roster_engine.operators.ordering import number_rows
+from roster_engine.operators.ordering import number_as_sorted, number_rows
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -181,22 +181,27 @@ def write_combined_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_xml_combined(spark: SparkSession, path: str, columns_by_query: dict[int, list[str]]) -> DataFrame:
-    """``query, position, column, value``: the Row elements of a combined document."""
-    fields = []
-    for q, cols in sorted(columns_by_query.items()):
-        row = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        fields.append(T.StructField(f"Query_{q}", T.StructType([T.StructField("Row", T.ArrayType(row))])))
-    doc = spark.read.option("rowTag", "Results").schema(T.StructType(fields)).xml(path)
-    parts = []
-    for q, cols in sorted(columns_by_query.items()):
-        rows = doc.select(F.posexplode(F.col(f"Query_{q}.Row")).alias("i", "r"))
-        cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col("r").getField(c).alias("value")) for c in cols])
-        parts.append(
-            rows.select(
-                F.lit(q).alias("query"), (F.col("i") + 1).cast("long").alias("position"), F.explode(cells).alias("c")
-            ).select("query", "position", "c.column", "c.value")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``query, position, column, value``: the Row elements of a combined document.
+
+    The document is cut after each row, so many tasks read it.  Text can't hold
+    the tags that it is cut by, as ``<`` is escaped there.
+    """
+    pieces = spark.read.option("lineSep", "</Row>").text(path).select(
+        F.substring_index("value", "<Row>", 1).alias("before"), F.concat(F.lit("<Row>"), F.substring_index("value", "<Row>", -1), F.lit("</Row>")).alias("xml"),
+        F.contains("value", F.lit("<Row>")).alias("is_row"),
+    )
+    opened = F.element_at(F.regexp_extract_all("before", F.lit(r"<Query_(\d+)>")), -1).cast("int")
+    rows = number_as_sorted(pieces.filter("is_row").select("xml", F.when(F.contains("before", F.lit("<Query_")), opened).alias("opens")), "at")
+    # One row for each query that has any.
+    starts = {r.opens: r.at for r in rows.filter("opens IS NOT NULL").select("opens", "at").collect()}
+    names = sorted({c for columns in columns_by_query.values() for c in columns})
+    read = rows.withColumn("r", F.from_xml("xml", T.StructType([T.StructField(c, T.StringType()) for c in names]).simpleString()))
+    query, position, cells = F.lit(None).cast("int"), F.lit(None).cast("long"), F.lit(None)
+    for q, start in sorted(starts.items()):
+        here = F.col("at") >= start
+        query = F.when(here, F.lit(q)).otherwise(query)
+        position = F.when(here, F.col("at") - start + 1).otherwise(position)
+        mine = F.array(*[F.struct(F.lit(c).alias("column"), F.col("r").getField(c).alias("value")) for c in columns_by_query[q]])
+        cells = F.when(here, mine).otherwise(cells)
+    cells = cells.cast("array<struct<column:string,value:string>>")
+    return read.select(query.alias("query"), position.alias("position"), F.inline(cells))

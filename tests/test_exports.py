@@ -88,3 +88,18 @@ def test_unknown_format_is_rejected(spark, sf0001):
 
     with pytest.raises(ValueError):
         reporting.export_reports(read_rooms(spark, sf0001), read_students(spark, sf0001), "csv", "/tmp/x", "/tmp/y")
+
+
+def test_many_tasks_read_a_combined_document(spark, tmp_path):
+    # made up for the test: names that hold the tags of the document
+    rows = spark.range(1, 301).selectExpr("IF(id < 200, 2, 4) AS query", "IF(id < 200, id, id - 199) AS position", "concat('</Row><Query_3> ', id) AS name")
+    xml = rows.select("query", "position", export.xml_row(rows.select("name"), "Row").alias("xml"))
+    export.write_combined_lines(export.combined_xml_lines(xml, 4), f"{tmp_path}/all.xml")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        back = export.read_xml_combined(spark, f"{tmp_path}/all.xml", {q: ["name"] for q in range(1, 5)})
+        found = back.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r.task for r in found}) > 1
+    assert sorted((r.query, r.position, r.value) for r in found) == sorted((r.query, r.position, r.name) for r in rows.collect())
