@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_engine.functions.fields import batch_date, utc_day
+from roster_engine.functions.fields import batch_date, utc_day, whole_number, with_computed, with_fields, with_parsed
 from roster_engine.operators.elements import DELIVERY, ELEMENT, distinct_elements, with_object_flag
+from roster_engine.session import written
 
 
 def malformed_deliveries(log: DataFrame, source: str) -> DataFrame:
@@ -85,28 +86,24 @@ def delivery_summary(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _whole_numbers(log: DataFrame, field: str) -> DataFrame:
+    """The elements whose ``field`` is a whole number, with it as a column."""
+    value = whole_number(F.col(f"{field}_json"), F.col(f"{field}_text")).alias(field)
+    return with_computed(with_fields(with_parsed(log), [field]), value).filter(F.col(field).isNotNull())
+
+
 def landed_ids_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``day, ids``: approximate distinct whole-number ids per UTC landing day (HyperLogLog++)."""
-    from roster_engine.functions.fields import field_json, field_text, parse_element, whole_number
-
-    v = parse_element(F.col("record"))
-    ids = log.select(
-        utc_day(F.col("landed_at")).alias("day"),
-        whole_number(field_json(v, "id"), field_text(v, "id")).alias("id"),
-    ).filter(F.col("id").isNotNull())
+    ids = _whole_numbers(log, "id").select(utc_day(F.col("landed_at")).alias("day"), "id")
     return ids.groupBy("day").agg(F.approx_count_distinct("id", rsd).alias("ids"))
 
 
 def heavy_rooms(log: DataFrame, share: float = 0.01) -> DataFrame:
     """``room, share``: rooms named by at least ``share`` of elements with a whole-number room.
 
-    Counts are exact and partial-aggregated; the total is a scalar subquery.
+    Counts are exact and partial-aggregated, and written once; the total is a scalar subquery over them.
     """
-    from roster_engine.functions.fields import field_json, field_text, parse_element, whole_number
-
-    v = parse_element(F.col("record"))
-    rooms = distinct_elements(log).select(whole_number(field_json(v, "room"), field_text(v, "room")).alias("room"))
-    counts = rooms.filter(F.col("room").isNotNull()).groupBy("room").agg(F.count(F.lit(1)).alias("n"))
+    counts = written(_whole_numbers(distinct_elements(log), "room").groupBy("room").agg(F.count(F.lit(1)).alias("n")), "room-counts")
     total = counts.agg(F.sum("n")).scalar()
     return counts.filter(F.col("n") >= total * share).select(
         F.col("room").cast("long").alias("room"), (F.col("n") / total).cast("double").alias("share")

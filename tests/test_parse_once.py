@@ -2,7 +2,7 @@
 
 import pytest
 
-from roster_engine.operators import arrival, audits, deliveries, elements
+from roster_engine.operators import audits, deliveries, elements
 
 LOG = "file string, landed_at timestamp, pos long, record string"
 
@@ -18,3 +18,7 @@ def log(spark):
 
 def test_check_length_parses_once(log):
     assert parsers(audits.check_length(elements.parse_elements(log, "student"))) == 2
+
+
+def test_heavy_rooms_parse_once(log):
+    assert parsers(deliveries.heavy_rooms(log)) == 0  # the counts were written, so their total needs no parser
