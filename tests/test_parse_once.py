@@ -22,3 +22,7 @@ def test_check_length_parses_once(log):
 
 def test_heavy_rooms_parse_once(log):
     assert parsers(deliveries.heavy_rooms(log)) == 0  # the counts were written, so their total needs no parser
+
+
+def test_landed_ids_parse_once(log):
+    assert parsers(deliveries.landed_ids_per_day(log)) == 1
