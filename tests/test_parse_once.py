@@ -2,7 +2,7 @@
 
 import pytest
 
-from roster_engine.operators import audits, deliveries, elements
+from roster_engine.operators import arrival, audits, deliveries, elements
 
 LOG = "file string, landed_at timestamp, pos long, record string"
 
@@ -26,3 +26,7 @@ def test_heavy_rooms_parse_once(log):
 
 def test_landed_ids_parse_once(log):
     assert parsers(deliveries.landed_ids_per_day(log)) == 1
+
+
+def test_first_valid_elements_parse_once(log):
+    assert parsers(arrival.first_valid_per_id(elements.parse_elements(log, "student"))) == 2
