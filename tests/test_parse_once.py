@@ -3,6 +3,8 @@
 import pytest
 
 from roster_engine.operators import arrival, audits, deliveries, elements
+from roster_engine.plans import load
+from roster_engine.plans.store import RosterStore
 
 LOG = "file string, landed_at timestamp, pos long, record string"
 
@@ -30,3 +32,18 @@ def test_landed_ids_parse_once(log):
 
 def test_first_valid_elements_parse_once(log):
     assert parsers(arrival.first_valid_per_id(elements.parse_elements(log, "student"))) == 2
+
+
+def test_a_load_by_days_parses_all_of_them_in_one_pass(spark, tmp_path, monkeypatch):
+    record = """concat('{"id":', id, ',"name":"n","room":1,"sex":"F","birthday":"2001-01-01"}')"""
+    log = spark.range(1, 4).selectExpr("concat('f', id) AS file", "timestamp'2024-01-01' + make_interval(0, 0, 0, cast(id AS int)) AS landed_at", "0L AS pos", f"{record} AS record")
+    store = RosterStore(spark, str(tmp_path / "store"))
+    store.seed("room", spark.sql("SELECT 1L AS id, 'r' AS name"))
+    passes = []
+    monkeypatch.setattr(load, "parse_elements", lambda *a: passes.append(a) or elements.parse_elements(*a))
+    with pytest.raises(load.LoadStopped):
+        load.load_students(store, log, batches="day", stop_after=1)
+    assert [r.id for r in store.table("student").collect()] == [1]
+    assert load.load(store, "student", log, batches="day") == 2
+    assert sorted(r.id for r in store.table("student").collect()) == [1, 2, 3]
+    assert len(passes) == 2
