@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_engine.functions.fields import batch_date, utc_day, whole_number, with_computed, with_fields, with_parsed
+from roster_engine.functions.fields import batch_date, is_alone, utc_day, whole_number, with_computed, with_fields, with_framed
 from roster_engine.operators.elements import DELIVERY, ELEMENT, distinct_elements, with_object_flag
 from roster_engine.session import written
 
@@ -88,8 +88,8 @@ def delivery_summary(log: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def _whole_numbers(log: DataFrame, field: str) -> DataFrame:
     """The elements whose ``field`` is a whole number, with it as a column."""
-    value = whole_number(F.col(f"{field}_json"), F.col(f"{field}_text")).alias(field)
-    return with_computed(with_fields(with_parsed(log), [field]), value).filter(F.col(field).isNotNull())
+    whole = with_framed(log).filter(is_alone(F.col("framed")))
+    return with_computed(with_fields(whole, [field]), whole_number(field).alias(field)).filter(F.col(field).isNotNull())
 
 
 def landed_ids_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
