@@ -57,16 +57,18 @@ class LoadRejected(ValueError):
 
 def parse_once(log: DataFrame, kind: str) -> DataFrame:
     """Parsed elements, computed once and written (the resolution reads
-    them from several branches; without this each branch would re-parse)."""
-    return written(parse_elements(log, kind), "parsed")
+    them from several branches; without this each branch would re-parse).
+    Copies of an element stay, as its outcome is the same and comes once."""
+    return written(parse_elements(log, kind, True), "parsed")
 
 
 def classify(store: RosterStore, kind: str, log: DataFrame, hold: bool = False) -> DataFrame:
     """Outcomes of the log's elements against the store as it stands now."""
-    return _resolved(store, kind, parse_once(log, kind), hold)
+    return classify_parsed(store, kind, parse_once(log, kind), hold)
 
 
-def _resolved(store: RosterStore, kind: str, parsed: DataFrame, hold: bool) -> DataFrame:
+def classify_parsed(store: RosterStore, kind: str, parsed: DataFrame, hold: bool = False) -> DataFrame:
+    """Outcomes of elements parsed before."""
     offered = parsed.select("id")
     if hold:
         offered = offered.union(store.waiting().select("id"))
@@ -81,10 +83,11 @@ def _resolved(store: RosterStore, kind: str, parsed: DataFrame, hold: bool) -> D
 def _run_batch(store, kind, log, batch, deliveries, states, validate, hold=False, parsed=None) -> None:
     if "intent" not in states:
         store.record(kind, batch, "intent", deliveries)
+        deliveries = store.claimed(kind, batch)  # to find them in the log again would take another pass
     if "staged" not in states:
         if parsed is None:
             parsed = parse_once(log.join(deliveries, DELIVERY, "left_semi"), kind)
-        outcomes = _resolved(store, kind, parsed, hold).select(*OUTCOME_SCHEMA.fieldNames())
+        outcomes = classify_parsed(store, kind, parsed, hold).select(*OUTCOME_SCHEMA.fieldNames())
         outcomes.write.mode("overwrite").parquet(store.batch_path(kind, batch))
         store.record(kind, batch, "staged")
     staged = store.spark.read.schema(OUTCOME_SCHEMA).parquet(store.batch_path(kind, batch))
@@ -121,7 +124,7 @@ def _parsed_by_day(log: DataFrame, kind: str, days: list) -> dict:
     """The parsed elements that landed on each of the days, written in one pass, so that a day's batch reads no other day."""
     spark, path = log.sparkSession, new_run_dir(log.sparkSession, "days")
     day = utc_day(F.col("landed_at"))
-    parsed = parse_elements(log.filter(day.isin(days)), kind)
+    parsed = parse_elements(log.filter(day.isin(days)), kind, True)
     parsed.withColumn("day", day).repartition("day", "file").write.partitionBy("day").parquet(path)
     return {d: spark.read.schema(parsed.schema).parquet(f"{path}/day={d.isoformat()}") for d in days}
 
@@ -167,9 +170,7 @@ def load(
 
     # Resume batches a previous run left unfinished.
     for batch, states in sorted(store.unfinished(kind).items()):
-        led = store.ledger(kind)
-        deliveries = led.filter((F.col("batch") == batch) & (F.col("state") == "intent")).select(*DELIVERY)
-        step(batch, deliveries, states)
+        step(batch, store.claimed(kind, batch), states)
 
     pending = log.select(*DELIVERY).distinct().join(store.taken_deliveries(kind), DELIVERY, "left_anti")
     pending = pending.join(store.withdrawn(kind), "file", "left_anti")
@@ -244,8 +245,7 @@ def apply_batch(store: RosterStore, kind: str, rows: DataFrame, batch: str) -> b
     if "done" in states or "aborted" in states:
         return "staged" in states
     if "intent" in states:
-        led = store.ledger(kind)
-        deliveries = led.filter((F.col("batch") == batch) & (F.col("state") == "intent")).select(*DELIVERY)
+        deliveries = store.claimed(kind, batch)
     else:
         deliveries = rows.select(*DELIVERY).distinct().join(store.taken_deliveries(kind), DELIVERY, "left_anti")
         deliveries = deliveries.join(store.withdrawn(kind), "file", "left_anti")

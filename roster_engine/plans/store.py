@@ -186,6 +186,11 @@ class RosterStore:
             out.setdefault(r.batch, set()).add(r.state)
         return out
 
+    def claimed(self, kind: str, batch: str) -> DataFrame:
+        """The deliveries of one batch."""
+        intent = (F.col("batch") == batch) & (F.col("state") == "intent")
+        return self.ledger(kind).filter(intent).select("file", "landed_at")
+
     def taken_deliveries(self, kind: str) -> DataFrame:
         """Deliveries claimed by a batch that was not aborted."""
         led = self.ledger(kind)
