@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from roster_engine.functions.ages import DEFAULT_AS_OF
 from roster_engine.plans import layout, load, reporting
 from roster_engine.plans.store import RosterStore
+from roster_engine.session import written
 from roster_engine.sources.landing import read_json_array_files
 
 
@@ -36,5 +37,6 @@ def run_from_files(store: RosterStore, rooms_path: str, students_path: str, fmt:
     may tell these, as in ``read_json_array_files``.  New files may join the
     folders between runs, and a run without new files changes nothing.
     """
-    rooms, students = (read_json_array_files(store.spark, path, file, landed_at) for path in (rooms_path, students_path))
+    # A load reads its log several times, and taking the arrays apart is most of the work.
+    rooms, students = (written(read_json_array_files(store.spark, path, file, landed_at), "landed") for path in (rooms_path, students_path))
     return roster_run(store, rooms, students, fmt, out_dir, as_of)
