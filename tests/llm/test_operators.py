@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions
 import corpus_pipeline
 from roster_engine.llm import contamination, dialogue, language_model, licenses, mixture, passages, quality, secrets, similarity, tokens
 from roster_engine.llm.words import pick
+from roster_engine.session import checkpoint_root
 from tests.llm.rows import corpus, empty, prose
 
 
@@ -304,3 +306,15 @@ def test_odd_rows_and_empty_tables_pass_every_operator(spark, docs):
             mixture.mixed_sources(table), language_model.scored(table), passages.without_repeats(table), similarity.near_copies(table),
         ):
             assert len(out.collect()) == n
+
+
+def test_language_model_writes_less_than_it_reads(spark):
+    # Made-up texts whose words are as uneven as those of real ones.
+    draw = random.Random(5)
+    texts = [" ".join(f"word{int(draw.paretovariate(0.7)) % 40_000}" for _ in range(1500)) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert language_model.scored(table).count() == 300
+    made = [x for folder in set(root.iterdir()) - before for x in folder.rglob("*.parquet")]
+    assert sum(x.stat().st_size for x in made) < 0.6 * sum(map(len, texts))
