@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_engine.llm import contamination, mixture, quality, similarity, tokens
-from roster_engine.llm.staging import removed_afterwards, staged, staged_alone
+from roster_engine.llm.staging import removed_afterwards, staged_alone
 from roster_engine.session import written
 
 
@@ -32,17 +32,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are a group.  Rows without a text are like nothing else, so all stay.
     """
-    # Ids may be missing or repeated, so rows are told apart by numbers, which are written to stay the same.
+    # Ids may be missing or repeated, so rows are told apart by a hash of id and text.  Writing numbered rows would take another copy of all texts.
     at = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     key, text = (f"c{docs.columns.index(n)}" for n in ("doc_id", "text"))
-    rows = staged(at.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    mark = F.xxhash64(key, text)
 
     def kept() -> DataFrame:
-        groups = similarity.near_copies(rows, key="number", text=text).select("number", "component")
-        first = F.min(F.struct(F.col(key).isNull().alias("missing"), key, "number"))
-        return rows.select("number", key).join(groups, "number").groupBy("component").agg(first.alias("first")).select("first.number")
-
-    return rows.join(staged_alone(spark, kept, "kept"), "number", "left_semi").select(at.columns).toDF(*docs.columns)
+        rows = at.select(F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("id"), mark.alias("mark")).alias("key"), text)
+        groups = similarity.near_copies(rows, key="key", text=text).where("key = component")
+        repeated = (F.count("*") > 1) & (F.max("n_shingles") > 0)
+        return groups.groupBy("key.mark").agg(repeated.alias("repeated"))
+
+    first = staged_alone(spark, kept, "kept")
+    rows = at.withColumn("mark", mark)
+    out = rows.join(first.where("NOT repeated"), "mark", "left_semi")
+    if not (repeated := first.where("repeated")).isEmpty():
+        out = out.union(rows.join(repeated, "mark", "left_semi").dropDuplicates(["mark"]))
+    return out.select(at.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

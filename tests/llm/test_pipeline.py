@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +41,15 @@ def test_every_stage_keeps_the_columns_and_drops_the_right_rows(spark, folder):
     assert set(seen[3]) <= set(seen[2])
 
 
+def test_near_copies_write_no_copy_of_the_texts(spark, folder):
+    docs = spark.createDataFrame(rows_of([(i, prose(i, 3000)) for i in range(40)]), SCHEMA)
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, str(folder)).count() == 40
+    made = [x for path in set(root.iterdir()) - before for x in path.rglob("*.parquet")]
+    assert sum(x.stat().st_size for x in made) < 40_000
+
+
 def test_stages_pass_on_an_empty_table(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[:4]:
