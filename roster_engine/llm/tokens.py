@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster_engine.llm.words import Words, pick, slices, text_bytes
+from roster_engine.llm.words import Words, per_text, pick, slices, text_bytes
 from roster_engine.session import new_run_dir
 
 FILE_FORMAT = {
@@ -36,6 +36,8 @@ VOCABULARY = "byte_bpe_50k.json"
 KEPT_PIECES = 200_000
 #: Bytes of text that are encoded at once.  The more, the fewer words are looked up again.
 SLICE_BYTES = 16 << 20
+#: Bytes of text whose words are found, and whose ids are put together, at once.  Their arrays take many times that.
+PART_BYTES = 1 << 20
 #: Pieces that are encoded as one text.
 JOINED_PIECES = 2000
 _SPACE_BYTES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -95,19 +97,32 @@ class PieceEncoder:
             data, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
             yield from (data[a:b] for a, b in zip(cuts, cuts[1:]))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text's followed by ``end_id``; and how many each text has."""
-        words = Words(texts)
-        cut = words.end.copy()
-        full = words.count > 0
-        cut[words.first[1:][full] - 1] = words.offsets[1:][full]
-        blank = ~full & (np.diff(words.offsets) > 0)
-        cut = np.sort(np.concatenate([cut, words.offsets[1:][blank]]))
-        bounds = np.concatenate([[0], cut]).astype(np.int64)
-        raw = pa.Array.from_buffers(pa.large_string(), len(cut), [None, pa.py_buffer(bounds), pa.py_buffer(words.raw)])
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, in order: all their ids, each text's followed by ``end_id``; and how many each text has."""
+        data, offsets = text_bytes(texts)
+        bounds = _bounds(offsets)
+        cut = np.concatenate([offsets[a] + _cuts(texts[a:b]) for a, b in bounds])
+        raw = pa.Array.from_buffers(pa.large_string(), len(cut), [None, pa.py_buffer(np.concatenate([[0], cut])), pa.py_buffer(data)])
         coded = raw.dictionary_encode()
-        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        data, ends = text_bytes(coded.dictionary)
+        first = np.searchsorted(cut, offsets, "right")  # piece of each text
+        del raw, cut
+        which = coded.indices.to_numpy()
+        found, risky = self._found(coded.dictionary, which)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pool, start = np.frombuffer(b"".join(found), np.int32), np.cumsum(size) - size
+        del found, coded
+        for a, b in bounds:
+            part = which[first[a] : first[b]]
+            ids, count = _gathered(pool, start[part], size[part]), per_text(size[part], first[a : b + 1] - first[a])
+            if (again := risky[part]).any():
+                text_of = np.searchsorted(first[a : b + 1] - first[a], np.flatnonzero(again), "right") - 1
+                ids, count = self._again(texts[a:b], ids, count, np.unique(text_of))
+            yield np.insert(ids, np.cumsum(count), end_id), count + 1
+
+    def _found(self, distinct: pa.Array, which: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The ids of each distinct piece, and whether it ends in white space beyond ASCII; ``which`` tells how often it occurs."""
+        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
+        data, ends = text_bytes(distinct)
         spaced = np.zeros(len(pieces), bool)  # ends in white space
         for i in np.flatnonzero(~_PRINTED[data[ends[1:] - 1]]):
             spaced[i] = pieces[i][-1].isspace()
@@ -123,18 +138,9 @@ class PieceEncoder:
             coded_rest = self.joined([pieces[i] for i in rest], np.diff(ends)[rest])
             for i, ids in chain(zip(alone, self.whole([pieces[i] for i in alone])), zip(rest, coded_rest)):
                 found[i] = ids
-            often = np.bincount(coded.indices.to_numpy())[missing] > 1
+            often = np.bincount(which)[missing] > 1
             self.known.update((pieces[i], found[i]) for i in np.array(missing)[often].tolist())
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        pool = np.frombuffer(b"".join(found), np.int32)
-        which = coded.indices.to_numpy()
-        text_of = np.searchsorted(words.offsets, cut, "left") - 1
-        count = np.bincount(text_of, size[which], minlength=len(texts)).astype(np.int64)[: len(texts)]
-        ids = _gathered(pool, (np.cumsum(size) - size)[which], size[which])
-        risky = spaced & ~_SPACE_BYTES[data[ends[1:] - 1]]
-        if risky.any():
-            ids, count = self._again(texts, ids, count, np.unique(text_of[risky[which]]))
-        return np.insert(ids, np.cumsum(count), end_id), count + 1
+        return found, spaced & ~_SPACE_BYTES[data[ends[1:] - 1]]
 
     def _again(self, texts: pa.Array, ids: np.ndarray, count: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = np.split(ids, np.cumsum(count)[:-1])
@@ -143,6 +149,23 @@ class PieceEncoder:
         return np.concatenate(parts), np.array([len(x) for x in parts], np.int64)
 
 
+def _bounds(offsets: np.ndarray) -> list[tuple[int, int]]:
+    """First and end of groups of texts with about PART_BYTES; a longer text is alone."""
+    at = [0]
+    while at[-1] < len(offsets) - 1:
+        at.append(max(at[-1] + 1, int(np.searchsorted(offsets, offsets[at[-1]] + PART_BYTES, "right")) - 1))
+    return list(zip(at, at[1:]))
+
+
+def _cuts(texts: pa.Array) -> np.ndarray:
+    """Where pieces end: at the end of a word, or of the text after its last word."""
+    words = Words(texts)
+    cut, full = words.end, words.count > 0
+    cut[words.first[1:][full] - 1] = words.offsets[1:][full]
+    blank = ~full & (np.diff(words.offsets) > 0)
+    return np.sort(np.concatenate([cut, words.offsets[1:][blank]])) if blank.any() else cut
+
+
 def _gathered(pool: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The given spans of ``pool``, one after the other."""
     shift = start - (np.cumsum(size) - size)
@@ -165,12 +188,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, ke
         encoder, part, total = PieceEncoder.of(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch, SLICE_BYTES):
-                ids, count = encoder.encode(rows["text"], end_id)
-                ends = np.cumsum(count)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
-                columns = [rows["key"], pa.array(np.full(len(rows), part, np.int32)), pa.array(total + ends - count), pa.array(count), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "part", "start_in_part", "n_tokens", "ids"])
-                total += int(ends[-1])
+                at = 0
+                for ids, count in encoder.encode(rows["text"], end_id):
+                    ends = np.cumsum(count)
+                    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
+                    columns = [rows["key"][at : at + len(count)], pa.array(np.full(len(count), part, np.int32)), pa.array(total + ends - count), pa.array(count), lists]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "part", "start_in_part", "n_tokens", "ids"])
+                    at, total = at + len(count), total + int(ends[-1])
 
     schema = f"key {key_type}, part int, start_in_part long, n_tokens long, ids array<int>"
     rows.mapInArrow(run, schema).write.options(**FILE_FORMAT).parquet(path)
